@@ -1,0 +1,98 @@
+"""Replay-safe merge tables kept as append-only per-batch changes.
+
+A merge table is a folder with two datasets:
+
+* ``data``: the rows each batch contributed, partitioned by ``batch_id``;
+* ``log``: one row per committed batch, written only after its data.
+
+Applying a batch that is already in the log changes nothing, and a batch
+delivered twice in one call is applied once, so a replayed micro-batch
+cannot double-count. A crashed attempt leaves data that the log does not
+name; it is ignored on read and replaced when the batch runs again
+(dynamic partition overwrite touches only that batch's partition).
+Each write costs the size of the batch, not of the table.
+
+Three merge modes cover the stores the jobs keep:
+
+* ``add``: stored value per key is the sum of the batch values (running counts);
+* ``replace``: the value from the latest batch that carried the key;
+* ``replace_groups``: per group key, exactly the rows of the latest batch that touched the group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BATCH = "batch_id"
+
+
+class MergeTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
+                 mode: str = "add", group_keys: Sequence[str] | None = None, schema: str | None = None):
+        if mode not in ("add", "replace", "replace_groups"):
+            raise ValueError(mode)
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.values = list(values)
+        self.mode = mode
+        self.group_keys = list(group_keys or [])
+        self.schema = schema
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
+
+    def committed(self) -> DataFrame:
+        """Committed batch ids, one row each."""
+        try:
+            return self.spark.read.parquet(self.log_path).select(BATCH).distinct()
+        except AnalysisException:
+            return self.spark.createDataFrame([], f"{BATCH} bigint")
+
+    def _data(self) -> DataFrame | None:
+        try:
+            data = self.spark.read.parquet(self.data_path)
+        except AnalysisException:
+            return None
+        return data.join(F.broadcast(self.committed()), BATCH, "left_semi")
+
+    def apply(self, delta: DataFrame) -> None:
+        """Merge a delta carrying a ``batch_id`` column; committed or repeated batches count once."""
+        cols = [BATCH] + self.keys + self.values
+        fresh = delta.select(*cols).join(F.broadcast(self.committed()), BATCH, "left_anti")
+        fresh = fresh.dropDuplicates([BATCH] + self.keys)
+        fresh = fresh.persist()
+        try:
+            batches = fresh.select(BATCH).distinct()
+            if batches.isEmpty():
+                return
+            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH).parquet(self.data_path))
+            batches.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
+        finally:
+            fresh.unpersist()
+
+    def current(self) -> DataFrame:
+        """The table as all committed batches leave it."""
+        data = self._data()
+        if data is None:
+            if self.schema is None:
+                raise AnalysisException(f"merge table {self.path} is empty and has no schema")
+            return self.spark.createDataFrame([], self.schema)
+        if self.mode == "add":
+            return data.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+        if self.mode == "replace":
+            latest = F.max_by(F.struct(*self.values), F.col(BATCH)).alias("_v")
+            return data.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
+        w = Window.partitionBy(*self.group_keys)
+        newest = data.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last"))
+        return newest.select(*self.keys, *self.values)
