@@ -20,8 +20,18 @@ from clickweave.plans import categories as C
 from clickweave.plans import funnel as FN
 from clickweave.plans import products as P
 from clickweave.plans import sessions as S
+from clickweave.plans import task_runs
 from clickweave.plans import tasks as T
+from clickweave.context import fresh_dir
+from clickweave.operators.merge import BATCH, MergeTable
+from clickweave.plans import ml as ML
+from clickweave.plans import population as POP
+from clickweave.plans import text as TX
+from clickweave.sources.sinks import TableSink
+from clickweave.sources.tables import read_stream_table
 from clickweave.sources.tables import read_table
+from clickweave.streaming import ads as AD
+from clickweave.streaming import logs as LG
 
 START, END = "2024-03-01", "2024-03-30"
 
@@ -215,3 +225,241 @@ def product_click_conversion(spark: SparkSession, root: str, start_date=START, e
 
 def task_params(spark: SparkSession, root: str) -> DataFrame:
     return T.task_params(read_table(spark, root, "task"))
+
+
+# ---- ad clicks ------------------------------------------------------------
+
+def _clicks(spark, root, batch_seconds=5):
+    return AD.with_batches(AD.parse_clicks(read_table(spark, root, "ad_click_log")), batch_seconds)
+
+
+def ad_parse(spark: SparkSession, root: str) -> DataFrame:
+    return AD.parse_clicks(read_table(spark, root, "ad_click_log")).drop("msg_ts")
+
+
+def ad_blacklist_filter(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    return AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold).select(*AD.PARSED_COLUMNS)
+
+
+def ad_dynamic_blacklist(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    return AD.blacklist(_clicks(spark, root, batch_seconds), threshold)
+
+
+def ad_user_daily_counts(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    return AD.user_daily_counts(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold))
+
+
+def ad_running_stats(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    return AD.running_stats(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold))
+
+
+def ad_province_top(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5,
+                    k: int = 3) -> DataFrame:
+    return AD.province_top(ad_running_stats(spark, root, threshold, batch_seconds), k)
+
+
+def ad_click_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return AD.click_trend(AD.parse_clicks(read_table(spark, root, "ad_click_log")), as_of)
+
+
+def province_prefix_lookup(spark: SparkSession, root: str, entries=AD.PROVINCE_PREFIXES) -> DataFrame:
+    return AD.province_lookup(AD.parse_clicks(read_table(spark, root, "ad_click_log")), entries)
+
+
+def ad_realtime_stats(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5,
+                      store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Run the live ad job over the click topic (all available input) and return its ``ad_stat`` table."""
+    store = store or fresh_dir(spark, "ad-store")
+    checkpoint = checkpoint or f"{store}/_checkpoint"
+    job = AD.AdClickJob(spark, store, threshold, batch_seconds)
+    job.run(read_stream_table(spark, root, "ad_click_log"), checkpoint)
+    return job.stats.current()
+
+
+def ad_count_replay_merge(spark: SparkSession, root: str, batch_seconds: int = 5, deliveries: int = 2,
+                          store: str | None = None) -> DataFrame:
+    """Per-batch count deltas, each delivered ``deliveries`` times, merged once into a stored total."""
+    keys = ["click_date", "province", "city", "ad_id"]
+    deltas = _clicks(spark, root, batch_seconds).groupBy(F.col("batch").alias(BATCH), *keys).agg(
+        F.count(F.lit(1)).alias("clicks"))
+    delivered = deltas.crossJoin(spark.range(deliveries).select(F.col("id").alias("_copy"))).drop("_copy")
+    table = MergeTable(spark, store or fresh_dir(spark, "ad-merge"), keys, ["clicks"], "add",
+                       schema="click_date date, province string, city string, ad_id bigint, clicks bigint")
+    table.apply(delivered)
+    return table.current().select(*keys, F.col("clicks").cast("bigint"))
+
+
+# ---- logs and message streams ---------------------------------------------
+
+def _topic(spark, root, name):
+    return read_table(spark, root, name)
+
+
+def visit_log_stream(spark: SparkSession, root: str, cookie_index: int = 4) -> DataFrame:
+    return LG.parse_visits(_topic(spark, root, "visit_log"), cookie_index)
+
+
+def stream_pv_uv(spark: SparkSession, root: str, cookie_index: int = 4) -> DataFrame:
+    return LG.pv_uv_per_minute(visit_log_stream(spark, root, cookie_index))
+
+
+def approx_daily_uv(spark: SparkSession, root: str) -> DataFrame:
+    return LG.approx_daily_uv(visit_log_stream(spark, root))
+
+
+def user_click_stream(spark: SparkSession, root: str) -> DataFrame:
+    return LG.user_clicks_per_minute(_topic(spark, root, "user_events"))
+
+
+def user_click_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    return LG.user_click_totals(_topic(spark, root, "user_events"))
+
+
+def stream_os_counts(spark: SparkSession, root: str) -> DataFrame:
+    return LG.os_counts_per_minute(_topic(spark, root, "user_events"))
+
+
+def access_log_stream(spark: SparkSession, root: str) -> DataFrame:
+    return LG.parse_access_log(_topic(spark, root, "access_log"))
+
+
+def access_log_resume(spark: SparkSession, root: str, max_records: int = 1000, store: str | None = None) -> DataFrame:
+    """Parse the access log in capped, resumable batches and return every written row."""
+    store = store or fresh_dir(spark, "access-resume")
+    out = MergeTable(spark, f"{store}/nginx_log", ["msg_offset"],
+                     ["domain", "ip", "time", "request", "borrow_type", "platform"], "replace",
+                     schema="msg_offset bigint, domain string, ip string, time string, request string, "
+                            "borrow_type string, platform string")
+    reader = LG.CappedTopicReader(spark, _topic(spark, root, "access_log"), store, max_records)
+    reader.run(LG.parse_access_log, out)
+    return out.current()
+
+
+def item_log_stream(spark: SparkSession, root: str, host: str = LG.DEFAULT_ITEM_HOST) -> DataFrame:
+    return LG.classify_items(_topic(spark, root, "item_log"), host)
+
+
+def web_message_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    return LG.fan_out_messages(_topic(spark, root, "web_messages"))
+
+
+def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+    return LG.words_per_window(_topic(spark, root, "word_feed"), 5)
+
+
+def stream_sliding_word_count(spark: SparkSession, root: str) -> DataFrame:
+    return LG.words_per_sliding_window(_topic(spark, root, "word_feed"), 20, 10)
+
+
+def word_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    return LG.ingest_words(_topic(spark, root, "word_feed"))
+
+
+def topic_square_stream(spark: SparkSession, root: str) -> DataFrame:
+    return LG.square_integers(_topic(spark, root, "word_feed"))
+
+
+# ---- text corpus -----------------------------------------------------------
+
+def _docs(spark, root):
+    return read_table(spark, root, "documents")
+
+
+def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
+    return TX.word_counts(_docs(spark, root))
+
+
+def line_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return TX.line_frequency(_docs(spark, root))
+
+
+def char_count(spark: SparkSession, root: str) -> DataFrame:
+    return TX.char_count(_docs(spark, root))
+
+
+def text_tokenize(spark: SparkSession, root: str) -> DataFrame:
+    return TX.tokenize(_docs(spark, root))
+
+
+def text_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    return TX.tfidf(_docs(spark, root))
+
+
+# ---- models ----------------------------------------------------------------
+
+def naive_bayes_text(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return ML.naive_bayes_text(_docs(spark, root), seed).predictions
+
+
+def word2vec_synonyms(spark: SparkSession, root: str, word: str = "the", k: int = 5) -> DataFrame:
+    return ML.word2vec_synonyms(_docs(spark, root), word, k)
+
+
+def pca_components(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return ML.pca_components(read_table(spark, root, "embeddings"), k)
+
+
+def kmeans_clusters(spark: SparkSession, root: str, k: int = 2, seed: int = 42) -> DataFrame:
+    return ML.kmeans_clusters(read_table(spark, root, "embeddings"), k, 20, seed).predictions
+
+
+def vector_index(spark: SparkSession, root: str, max_categories: int = 4) -> DataFrame:
+    return ML.vector_feature_cardinality(read_table(spark, root, "embeddings"), max_categories)
+
+
+def tree_regression(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return ML.tree_regression(read_table(spark, root, "embeddings"), seed).predictions
+
+
+def logistic_multiclass(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+    return ML.logistic_multiclass(read_table(spark, root, "embeddings"), seed).predictions
+
+
+def logistic_binary_quality(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+    return ML.logistic_binary_quality(_docs(spark, root), read_table(spark, root, "labels"), seed).predictions
+
+
+def model_save_and_score(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    return ML.save_and_score(read_table(spark, root, "embeddings"), path or fresh_dir(spark, "model"))
+
+
+# ---- population ------------------------------------------------------------
+
+def population_yearly_summary(spark: SparkSession, root: str, increments=None, sink: TableSink | None = None):
+    history = POP.history_from_orders(read_table(spark, root, "orders"))
+    out = POP.yearly_summary(history, POP.increments(spark, increments))
+    if sink is not None:
+        sink.overwrite("population_history", history)
+        sink.overwrite("population_summary", out)
+    return out
+
+
+def population_projection(spark: SparkSession, root: str, increments=None, sink: TableSink | None = None):
+    history = POP.history_from_orders(read_table(spark, root, "orders"))
+    out = POP.projection(history, POP.increments(spark, increments))
+    if sink is not None:
+        sink.overwrite("population_projection", out)
+    return out
+
+
+# ---- stored tasks ----------------------------------------------------------
+
+def _sink(spark, sink, purpose):
+    return task_runs, (sink if sink is not None else TableSink(spark, fresh_dir(spark, purpose)))
+
+
+def session_analysis_task(spark: SparkSession, root: str, task_id: int = 2, sink: TableSink | None = None,
+                          n: int = 100, seed: int = 0) -> DataFrame:
+    runs, sink = _sink(spark, sink, "session-task")
+    return runs.session_analysis(spark, root, task_id, sink, n, seed)
+
+
+def page_convert_task(spark: SparkSession, root: str, task_id: int = 5, sink: TableSink | None = None) -> DataFrame:
+    runs, sink = _sink(spark, sink, "page-task")
+    return runs.page_convert(spark, root, task_id, sink)
+
+
+def area_top_products_task(spark: SparkSession, root: str, task_id: int = 8,
+                           sink: TableSink | None = None) -> DataFrame:
+    runs, sink = _sink(spark, sink, "area-task")
+    return runs.area_top_products(spark, root, task_id, sink)

@@ -58,11 +58,13 @@ class MergeTable:
         except AnalysisException:
             return self.spark.createDataFrame([], f"{BATCH} bigint")
 
-    def _data(self) -> DataFrame | None:
+    def _data(self, before: int | None = None) -> DataFrame | None:
         try:
             data = self.spark.read.parquet(self.data_path)
         except AnalysisException:
             return None
+        if before is not None:
+            data = data.where(F.col(BATCH) < before)
         return data.join(F.broadcast(self.committed()), BATCH, "left_semi")
 
     def apply(self, delta: DataFrame) -> None:
@@ -81,9 +83,16 @@ class MergeTable:
         finally:
             fresh.unpersist()
 
-    def current(self) -> DataFrame:
-        """The table as all committed batches leave it."""
-        data = self._data()
+    def current(self, before: int | None = None, only_keys: DataFrame | None = None) -> DataFrame:
+        """The table as committed batches leave it.
+
+        ``before`` limits it to batches with a smaller id (the state a batch
+        saw when it first ran, which keeps a replay from counting itself);
+        ``only_keys`` restricts it to the listed keys before aggregating.
+        """
+        data = self._data(before)
+        if data is not None and only_keys is not None:
+            data = data.join(only_keys.select(*self.keys).distinct(), self.keys, "left_semi")
         if data is None:
             if self.schema is None:
                 raise AnalysisException(f"merge table {self.path} is empty and has no schema")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 ACTION_SCHEMA = (
@@ -73,4 +75,8 @@ def read_stream_table(spark: SparkSession, root: str, name: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
+    local = path[5:] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        # A table stored as one file: watch its folder, admitting only that file name.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
