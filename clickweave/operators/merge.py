@@ -88,11 +88,13 @@ class MergeTable:
 
         ``before`` limits it to batches with a smaller id (the state a batch
         saw when it first ran, which keeps a replay from counting itself);
-        ``only_keys`` restricts it to the listed keys before aggregating.
+        ``only_keys`` restricts it to rows matching the listed keys (on the
+        key columns it carries, e.g. only a window start) before aggregating.
         """
         data = self._data(before)
         if data is not None and only_keys is not None:
-            data = data.join(only_keys.select(*self.keys).distinct(), self.keys, "left_semi")
+            on = [k for k in self.keys if k in only_keys.columns]
+            data = data.join(only_keys.select(*on).distinct(), on, "left_semi")
         if data is None:
             if self.schema is None:
                 raise AnalysisException(f"merge table {self.path} is empty and has no schema")
