@@ -222,13 +222,15 @@ def dropped_access_lines(lines: DataFrame) -> DataFrame:
 
 
 class CappedTopicReader:
-    """Consume a landed topic table in offset order, at most ``max_records`` per batch, resumable.
-
-    Progress is the highest offset of each written batch, stored in a merge
-    table next to the output and committed after the batch's rows. A
-    restarted reader continues after the last committed offset, or from the
-    earliest when there is none. (On a Kafka source the same job is a stream
-    with ``maxOffsetsPerTrigger`` and a checkpoint.)
+    """Consume a landed topic table in offset ranges of at most ``max_records`` offsets, resumably.
+
+    Offsets are unique, so a range of ``max_records`` offsets never holds more
+    than ``max_records`` records (the rule Kafka's ``maxOffsetsPerTrigger``
+    follows). Each batch is a range filter on ``msg_offset``, which reaches
+    the Parquet scan and prunes row groups, so a batch costs its own size and
+    never a sort of the backlog. Progress (the range end of each written
+    batch) is committed to a merge table after the batch's rows; a restarted
+    reader continues after it, or from the earliest offset when there is none.
     """
 
     def __init__(self, spark: SparkSession, source: DataFrame, store: str, max_records: int = 1000):
@@ -238,29 +240,41 @@ class CappedTopicReader:
                                    schema="job string, last_offset bigint, records bigint")
 
     def _state(self) -> tuple[int, int | None]:
-        rows = self.progress.current().join(self.progress.committed().agg(F.max(BATCH).alias("b")), how="cross").collect()
-        if not rows:
+        latest = self.progress.committed().agg(F.max(BATCH).alias("b")).first()["b"]
+        if latest is None:
             return -1, None
-        return int(rows[0]["b"]), int(rows[0]["last_offset"])
+        row = self.progress.current().first()
+        return int(latest), int(row["last_offset"])
+
+    def _next_start(self, last: int | None) -> int | None:
+        todo = self.source if last is None else self.source.where(F.col("msg_offset") > last)
+        return todo.agg(F.min("msg_offset").alias("m")).first()["m"]
 
     def run(self, transform, output: MergeTable, max_batches: int | None = None) -> int:
         """Process batches until the input is exhausted (or ``max_batches``); returns batches done."""
         done = 0
+        batch, last = self._state()
+        start = None if last is None else last + 1
         while max_batches is None or done < max_batches:
-            batch, last = self._state()
-            batch += 1
-            todo = self.source if last is None else self.source.where(F.col("msg_offset") > last)
-            chunk = todo.orderBy("msg_offset").limit(self.max_records).persist()
-            try:
-                top = chunk.agg(F.max("msg_offset").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
-                if top["n"] == 0:
+            if start is None:
+                start = self._next_start(last)
+                if start is None:
                     break
+            end = start + self.max_records - 1
+            chunk = self.source.where(F.col("msg_offset").between(start, end)).persist()
+            try:
+                n = chunk.count()
+                if n == 0:
+                    last, start = end, None
+                    continue
+                batch += 1
                 output.apply(transform(chunk).withColumn(BATCH, F.lit(batch).cast("bigint")))
                 self.progress.apply(self.spark.createDataFrame(
-                    [(batch, "reader", int(top["m"]), int(top["n"]))],
+                    [(batch, "reader", int(end), int(n))],
                     f"{BATCH} bigint, job string, last_offset bigint, records bigint"))
             finally:
                 chunk.unpersist()
+            last, start = end, end + 1
             done += 1
         return done
 
