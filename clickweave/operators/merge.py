@@ -12,6 +12,11 @@ name; it is ignored on read and replaced when the batch runs again
 (dynamic partition overwrite touches only that batch's partition).
 Each write costs the size of the batch, not of the table.
 
+Compaction folds the committed batches up to some id into a snapshot;
+reads then start from the newest usable snapshot and add only later
+batches, so a long-running stream's reads stay proportional to recent
+changes rather than to its whole history.
+
 Three merge modes cover the stores the jobs keep:
 
 * ``add``: stored value per key is the sum of the batch values (running counts);
@@ -51,6 +56,30 @@ class MergeTable:
     def log_path(self) -> str:
         return f"{self.path}/log"
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshot"
+
+    @property
+    def snapshot_log_path(self) -> str:
+        return f"{self.path}/snapshot_log"
+
+    def _snapshot_upto(self, before: int | None) -> int | None:
+        """Newest committed snapshot usable for a read of batches below ``before``."""
+        try:
+            log = self.spark.read.parquet(self.snapshot_log_path)
+        except AnalysisException:
+            return None
+        if before is not None:
+            log = log.where(F.col("upto") < before)
+        return log.agg(F.max("upto").alias("u")).first()["u"]
+
+    def compact(self, upto: int) -> None:
+        """Write the state left by committed batches up to ``upto`` as a snapshot, then commit it."""
+        state = self.current(before=upto + 1).withColumn(BATCH, F.lit(upto).cast("bigint"))
+        state.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={upto}")
+        self.spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(self.snapshot_log_path)
+
     def committed(self) -> DataFrame:
         """Committed batch ids, one row each."""
         try:
@@ -59,13 +88,23 @@ class MergeTable:
             return self.spark.createDataFrame([], f"{BATCH} bigint")
 
     def _data(self, before: int | None = None) -> DataFrame | None:
+        upto = self._snapshot_upto(before)
         try:
             data = self.spark.read.parquet(self.data_path)
         except AnalysisException:
-            return None
-        if before is not None:
-            data = data.where(F.col(BATCH) < before)
-        return data.join(F.broadcast(self.committed()), BATCH, "left_semi")
+            data = None
+        if data is not None:
+            if before is not None:
+                data = data.where(F.col(BATCH) < before)
+            if upto is not None:
+                data = data.where(F.col(BATCH) > upto)
+            data = data.join(F.broadcast(self.committed()), BATCH, "left_semi")
+        if upto is None:
+            return data
+        snap = self.spark.read.parquet(f"{self.snapshot_path}/upto={upto}")
+        if data is None:
+            return snap
+        return snap.unionByName(data.select(*snap.columns))
 
     def apply(self, delta: DataFrame) -> None:
         """Merge a delta carrying a ``batch_id`` column; committed or repeated batches count once."""

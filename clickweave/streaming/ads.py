@@ -167,13 +167,14 @@ class AdClickJob:
     """
 
     def __init__(self, spark: SparkSession, store: str, threshold: int = 100, batch_seconds: int = 5,
-                 origin: str = ORIGIN, k: int = 3):
+                 origin: str = ORIGIN, k: int = 3, compact_every: int = 100):
         self.spark = spark
         self.store = store.rstrip("/")
         self.threshold = threshold
         self.batch_seconds = batch_seconds
         self.origin = origin
         self.k = k
+        self.compact_every = compact_every
         self.quarantine = MergeTable(spark, f"{self.store}/quarantine", ["msg_offset"], ["value"], "replace",
                                      schema="msg_offset bigint, value string")
         self.user_counts = MergeTable(spark, f"{self.store}/ad_user_click_count", ["click_date", "user_id", "ad_id"],
@@ -197,6 +198,9 @@ class AdClickJob:
             self._process(msgs, epoch)
         finally:
             msgs.unpersist()
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            for table in (self.user_counts, self.bans, self.stats, self.top, self.trend):
+                table.compact(epoch)
 
     def _tag(self, df: DataFrame, epoch: int) -> DataFrame:
         return df.withColumn(BATCH, F.lit(epoch).cast("bigint"))

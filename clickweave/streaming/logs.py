@@ -86,8 +86,9 @@ class VisitLogJob:
     window; the result does not depend on where batches are cut.
     """
 
-    def __init__(self, spark: SparkSession, store: str, cookie_index: int = 4):
+    def __init__(self, spark: SparkSession, store: str, cookie_index: int = 4, compact_every: int = 100):
         self.spark, self.store, self.cookie_index = spark, store.rstrip("/"), cookie_index
+        self.compact_every = compact_every
         self.archive = MergeTable(spark, f"{self.store}/user_logger", ["msg_offset"], ["day", "event_ts", "ip", "cookie"],
                                   "replace", schema="msg_offset bigint, day string, event_ts timestamp, ip string, cookie string")
         self.rejects = MergeTable(spark, f"{self.store}/rejects", ["msg_offset"], ["value"], "replace",
@@ -127,6 +128,9 @@ class VisitLogJob:
             visits.unpersist()
         finally:
             lines.unpersist()
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            for table in (self.pv, self.ips, self.cookies, self.datalog):
+                table.compact(epoch)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_foreach_batch(stream.select("msg_offset", "msg_ts", "value"), self.process, checkpoint)

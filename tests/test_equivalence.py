@@ -76,3 +76,26 @@ def test_replay_merge_query_counts_each_batch_once(spark, sf001):
     plain = AD.parse_clicks(read_table(spark, sf001, "ad_click_log")).groupBy(
         "click_date", "province", "city", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     assert _rows(jobs.ad_count_replay_merge(spark, sf001, deliveries=3)) == _rows(plain)
+
+
+def test_compaction_keeps_every_mode_equal(spark, tmp_path):
+    schema = f"{BATCH} long, g string, k string, v long"
+    batches = [
+        [(0, "x", "a", 1), (0, "y", "b", 2)],
+        [(1, "x", "a", 3)],
+        [(2, "y", "c", 5), (2, "z", "d", 1)],
+        [(3, "x", "e", 7)],
+    ]
+    for mode in ("add", "replace", "replace_groups"):
+        plain = MergeTable(spark, str(tmp_path / f"{mode}-plain"), ["g", "k"], ["v"], mode, ["g"])
+        packed = MergeTable(spark, str(tmp_path / f"{mode}-packed"), ["g", "k"], ["v"], mode, ["g"])
+        for i, rows in enumerate(batches):
+            delta = spark.createDataFrame(rows, schema)
+            plain.apply(delta)
+            packed.apply(delta)
+            if i in (1, 2):
+                packed.compact(i)
+            packed.apply(delta)
+        assert _rows(packed.current()) == _rows(plain.current()), mode
+        assert _rows(packed.current(before=2)) == _rows(plain.current(before=2)), mode
+        assert _rows(packed.current(before=4)) == _rows(plain.current(before=4)), mode

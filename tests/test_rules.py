@@ -162,7 +162,7 @@ def test_ad_job_batch_by_batch_replay_equals_closed_form(spark, tmp_path):
         user = 9 if i % 3 else 8
         rows.append((i, base + dt.timedelta(seconds=2 * i), f"{ms + 2000 * i} P{i % 2} C{i % 3} {user} {i % 2}"))
     msgs = _clicks(spark, rows)
-    job = AD.AdClickJob(spark, str(tmp_path / "store"), threshold=4, batch_seconds=5)
+    job = AD.AdClickJob(spark, str(tmp_path / "store"), threshold=4, batch_seconds=5, compact_every=2)
     cuts = [(0, 7), (7, 8), (8, 20), (20, 30)]
     for epoch, (a, b) in enumerate(cuts):
         part = msgs.where((F.col("msg_offset") >= a) & (F.col("msg_offset") < b))
