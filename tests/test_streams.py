@@ -84,3 +84,38 @@ def test_running_totals_stream_equals_batch(spark, sf001, tmp_path):
     table = LG.stateful_aggregate_job(agg, ["uid"], ["clicks", "events"], str(tmp_path / "totals"),
                                       str(tmp_path / "ckpt"), "uid string, clicks bigint, events bigint")
     assert _rows(table.current()) == _rows(LG.user_click_totals(topic))
+
+
+def test_windowed_word_count_stream_equals_batch(spark, sf001, tmp_path):
+    topic = read_table(spark, sf001, "word_feed")
+    folder = str(tmp_path / "words")
+    _land_in_parts(spark, topic, folder, 3)
+    agg = LG.words_per_window(_stream_of(spark, folder), 5)
+    table = LG.stateful_aggregate_job(agg, ["window_start", "word"], ["count"], str(tmp_path / "wc"),
+                                      str(tmp_path / "ckpt"), "window_start timestamp, word string, count bigint")
+    assert _rows(table.current()) == _rows(LG.words_per_window(topic, 5))
+
+
+def test_row_streams_keep_rows_and_rejects(spark, sf001, tmp_path):
+    topic = read_table(spark, sf001, "item_log")
+    folder = str(tmp_path / "items")
+    _land_in_parts(spark, topic, folder, 2)
+    out, bad = LG.stream_with_rejects(
+        _stream_of(spark, folder), LG.classify_items, LG.rejected_items, str(tmp_path / "store"), str(tmp_path / "ck"),
+        ["msg_offset"], ["vtime", "muid", "uid", "item", "type"],
+        "msg_offset bigint, vtime bigint, muid string, uid string, item string, type string")
+    assert _rows(out.current()) == _rows(LG.classify_items(topic))
+    assert _rows(bad.current()) == _rows(LG.rejected_items(topic))
+
+
+def test_fan_out_published_per_topic(spark, sf0001, tmp_path):
+    from clickweave.sources.tables import WEB_MESSAGE_SCHEMA
+
+    messages = read_table(spark, sf0001, "web_messages")
+    folder = str(tmp_path / "msgs")
+    messages.write.parquet(folder)
+    stream = spark.readStream.schema(WEB_MESSAGE_SCHEMA).parquet(folder)
+    LG.publish(LG.fan_out_messages(stream).select("topic", "key", "value"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    published = spark.read.parquet(str(tmp_path / "out"))
+    want = LG.fan_out_messages(messages).select("topic", "key", "value")
+    assert _rows(published.select("topic", "key", "value")) == _rows(want)
