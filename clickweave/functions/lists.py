@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,9 +16,10 @@ def id_list(c, sep: str = ",") -> Column:
     Empty and non-integer pieces are dropped; order and repeats are kept;
     NULL or ``''`` gives an empty array.
     """
-    pieces = F.split(F.coalesce(_col(c), F.lit("")), sep, -1)
-    ints = F.transform(pieces, lambda x: F.when(x.rlike(INTEGER_TEXT), x.try_cast("bigint")))
-    return F.filter(ints, lambda x: x.isNotNull())
+    c = _col(c)
+    pieces = F.split(c, sep, -1)
+    ints = F.filter(F.transform(pieces, lambda x: x.try_cast("bigint")), lambda x: x.isNotNull())
+    return F.when(c.isNull() | (c == ""), F.array().cast("array<bigint>")).otherwise(ints)
 
 
 def text_list(c, sep: str = ",") -> Column:
