@@ -1,21 +1,27 @@
 """Replay-safe merge tables kept as append-only per-batch changes.
 
-A merge table is a folder with two datasets:
+A merge table is a folder with:
 
-* ``data``: the rows each batch contributed, partitioned by ``batch_id``;
-* ``log``: one row per committed batch, written only after its data.
+* ``data``: the rows each apply call contributed, one partition per call
+  (``apply_id``, the largest batch id it added), each row tagged with its
+  ``batch_id``;
+* ``log``: one row per committed batch and its apply id, written only after
+  the data;
+* ``snapshot`` and ``snapshot_log``: compacted states, see :meth:`MergeTable.compact`.
 
-Applying a batch that is already in the log changes nothing, and a batch
+Applying a batch that is already committed changes nothing, and a batch
 delivered twice in one call is applied once, so a replayed micro-batch
-cannot double-count. A crashed attempt leaves data that the log does not
-name; it is ignored on read and replaced when the batch runs again
-(dynamic partition overwrite touches only that batch's partition).
-Each write costs the size of the batch, not of the table.
-
-Compaction folds the committed batches up to some id into a snapshot;
-reads then start from the newest usable snapshot and add only later
-batches, so a long-running stream's reads stay proportional to recent
-changes rather than to its whole history.
+cannot double-count. A crashed call leaves a partition no log row names; it
+is never read, and a retry of the same batches overwrites it (dynamic
+partition overwrite touches only that partition). A committed partition is
+never written again, because a new call's apply id is a batch id that is
+not yet committed.
+
+Reads go straight to the committed partitions newer than the newest usable
+snapshot, by path: no directory listing and no join with the log, so a
+long-running stream's reads stay proportional to its recent changes. The
+log is read once per table object and then kept in memory (one writer per
+table). Each write costs the size of its batch, not of the table.
 
 Three merge modes cover the stores the jobs keep:
 
@@ -33,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+APPLY = "apply_id"
 
 
 class MergeTable:
@@ -47,6 +54,8 @@ class MergeTable:
         self.mode = mode
         self.group_keys = list(group_keys or [])
         self.schema = schema
+        self._log_rows: dict[int, int] | None = None
+        self._snapshots: list[int] | None = None
 
     @property
     def data_path(self) -> str:
@@ -64,41 +73,84 @@ class MergeTable:
     def snapshot_log_path(self) -> str:
         return f"{self.path}/snapshot_log"
 
+    # ---- commit state --------------------------------------------------------
+
+    def _log(self) -> dict[int, int]:
+        """Committed batch id -> apply id."""
+        if self._log_rows is None:
+            try:
+                rows = self.spark.read.parquet(self.log_path).select(BATCH, APPLY).collect()
+            except AnalysisException:
+                rows = []
+            self._log_rows = {int(r[BATCH]): int(r[APPLY]) for r in rows}
+        return self._log_rows
+
+    def last_batch(self) -> int | None:
+        """The largest committed batch id, or None when nothing is committed."""
+        log = self._log()
+        return max(log) if log else None
+
+    def committed(self) -> DataFrame:
+        """Committed batch ids, one row each."""
+        return self.spark.createDataFrame([(b,) for b in sorted(self._log())], f"{BATCH} bigint")
+
     def _snapshot_upto(self, before: int | None) -> int | None:
         """Newest committed snapshot usable for a read of batches below ``before``."""
-        try:
-            log = self.spark.read.parquet(self.snapshot_log_path)
-        except AnalysisException:
-            return None
-        if before is not None:
-            log = log.where(F.col("upto") < before)
-        return log.agg(F.max("upto").alias("u")).first()["u"]
+        if self._snapshots is None:
+            try:
+                self._snapshots = [int(r.upto) for r in self.spark.read.parquet(self.snapshot_log_path).collect()]
+            except AnalysisException:
+                self._snapshots = []
+        usable = [u for u in self._snapshots if before is None or u < before]
+        return max(usable) if usable else None
+
+    # ---- writing -------------------------------------------------------------
+
+    def apply(self, delta: DataFrame) -> None:
+        """Merge a delta carrying a ``batch_id`` column; committed or repeated batches count once.
+
+        The delta's batch ids are collected first (a handful per micro-batch),
+        so a batch that is already committed costs no write at all.
+        """
+        ids = {int(r[BATCH]) for r in delta.select(BATCH).distinct().collect()}
+        log = self._log()
+        todo = sorted(i for i in ids if i not in log)
+        if not todo:
+            return
+        apply_id = todo[-1]
+        fresh = delta.select(BATCH, *self.keys, *self.values)
+        if len(todo) != len(ids):
+            wanted = self.spark.createDataFrame([(i,) for i in todo], f"{BATCH} bigint")
+            fresh = fresh.join(F.broadcast(wanted), BATCH, "left_semi")
+        fresh = fresh.dropDuplicates([BATCH] + self.keys).withColumn(APPLY, F.lit(apply_id).cast("bigint"))
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(APPLY).parquet(self.data_path))
+        entries = self.spark.createDataFrame([(i, apply_id) for i in todo], f"{BATCH} bigint, {APPLY} bigint")
+        entries.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
+        log.update({i: apply_id for i in todo})
 
     def compact(self, upto: int) -> None:
         """Write the state left by committed batches up to ``upto`` as a snapshot, then commit it."""
         state = self.current(before=upto + 1).withColumn(BATCH, F.lit(upto).cast("bigint"))
         state.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={upto}")
         self.spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(self.snapshot_log_path)
+        if self._snapshots is not None:
+            self._snapshots.append(upto)
 
-    def committed(self) -> DataFrame:
-        """Committed batch ids, one row each."""
-        try:
-            return self.spark.read.parquet(self.log_path).select(BATCH).distinct()
-        except AnalysisException:
-            return self.spark.createDataFrame([], f"{BATCH} bigint")
+    # ---- reading -------------------------------------------------------------
 
     def _data(self, before: int | None = None) -> DataFrame | None:
         upto = self._snapshot_upto(before)
-        try:
-            data = self.spark.read.parquet(self.data_path)
-        except AnalysisException:
-            data = None
-        if data is not None:
+        batches = [b for b in self._log() if (before is None or b < before) and (upto is None or b > upto)]
+        data = None
+        if batches:
+            applies = sorted({self._log()[b] for b in batches})
+            paths = [f"{self.data_path}/{APPLY}={a}" for a in applies]
+            data = self.spark.read.option("basePath", self.data_path).parquet(*paths).drop(APPLY)
             if before is not None:
                 data = data.where(F.col(BATCH) < before)
             if upto is not None:
                 data = data.where(F.col(BATCH) > upto)
-            data = data.join(F.broadcast(self.committed()), BATCH, "left_semi")
         if upto is None:
             return data
         snap = self.spark.read.parquet(f"{self.snapshot_path}/upto={upto}")
@@ -106,22 +158,6 @@ class MergeTable:
             return snap
         return snap.unionByName(data.select(*snap.columns))
 
-    def apply(self, delta: DataFrame) -> None:
-        """Merge a delta carrying a ``batch_id`` column; committed or repeated batches count once."""
-        cols = [BATCH] + self.keys + self.values
-        fresh = delta.select(*cols).join(F.broadcast(self.committed()), BATCH, "left_anti")
-        fresh = fresh.dropDuplicates([BATCH] + self.keys)
-        fresh = fresh.persist()
-        try:
-            batches = fresh.select(BATCH).distinct()
-            if batches.isEmpty():
-                return
-            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BATCH).parquet(self.data_path))
-            batches.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
-        finally:
-            fresh.unpersist()
-
     def current(self, before: int | None = None, only_keys: DataFrame | None = None) -> DataFrame:
         """The table as committed batches leave it.
 

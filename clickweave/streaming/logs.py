@@ -156,8 +156,18 @@ def _usable_clicks(need_time: bool = True) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def user_clicks_per_minute(events: DataFrame) -> DataFrame:
-    return _per_minute(parse_user_events(events).where(_usable_clicks()))
+def _watermarked(df: DataFrame, column: str, delay: str | None) -> DataFrame:
+    """Apply an event-time watermark when one is given.
+
+    Without one, late records keep updating their own window and streaming
+    state is never dropped; with one, state older than ``delay`` is dropped
+    and records later than that are ignored by windowed aggregates.
+    """
+    return df.withWatermark(column, delay) if delay else df
+
+
+def user_clicks_per_minute(events: DataFrame, watermark: str | None = None) -> DataFrame:
+    return _per_minute(_watermarked(parse_user_events(events).where(_usable_clicks()), "event_ts", watermark))
 
 
 def _per_minute(parsed: DataFrame) -> DataFrame:
@@ -177,8 +187,8 @@ def user_click_totals(events: DataFrame) -> DataFrame:
                                      F.count(F.lit(1)).alias("events"))
 
 
-def os_counts_per_minute(events: DataFrame) -> DataFrame:
-    parsed = parse_user_events(events).where(F.col("event_ts").isNotNull())
+def os_counts_per_minute(events: DataFrame, watermark: str | None = None) -> DataFrame:
+    parsed = _watermarked(parse_user_events(events).where(F.col("event_ts").isNotNull()), "event_ts", watermark)
     agg = parsed.groupBy(F.window("event_ts", "60 seconds").alias("w"), "os_type").agg(
         F.count(F.lit(1)).alias("events"))
     return agg.select(F.col("w.start").alias("window_start"), "os_type", "events")
@@ -244,7 +254,7 @@ class CappedTopicReader:
                                    schema="job string, last_offset bigint, records bigint")
 
     def _state(self) -> tuple[int, int | None]:
-        latest = self.progress.committed().agg(F.max(BATCH).alias("b")).first()["b"]
+        latest = self.progress.last_batch()
         if latest is None:
             return -1, None
         row = self.progress.current().first()
@@ -373,18 +383,19 @@ def publish(records: DataFrame, path: str, checkpoint: str | None = None, kafka_
 
 # ---- word feed ----------------------------------------------------------------
 
-def _words(lines: DataFrame) -> DataFrame:
-    return lines.select("msg_ts", F.explode(space_tokens("value")).alias("word"))
+def _words(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+    return _watermarked(lines, "msg_ts", watermark).select("msg_ts", F.explode(space_tokens("value")).alias("word"))
 
 
-def words_per_window(lines: DataFrame, seconds: int = 5) -> DataFrame:
-    agg = _words(lines).groupBy(F.window("msg_ts", f"{seconds} seconds").alias("w"), "word").agg(
+def words_per_window(lines: DataFrame, seconds: int = 5, watermark: str | None = None) -> DataFrame:
+    agg = _words(lines, watermark).groupBy(F.window("msg_ts", f"{seconds} seconds").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count"))
     return agg.select(F.col("w.start").alias("window_start"), "word", "count")
 
 
-def words_per_sliding_window(lines: DataFrame, length: int = 20, slide: int = 10) -> DataFrame:
-    agg = _words(lines).groupBy(F.window("msg_ts", f"{length} seconds", f"{slide} seconds").alias("w"), "word").agg(
+def words_per_sliding_window(lines: DataFrame, length: int = 20, slide: int = 10,
+                             watermark: str | None = None) -> DataFrame:
+    agg = _words(lines, watermark).groupBy(F.window("msg_ts", f"{length} seconds", f"{slide} seconds").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 

@@ -99,3 +99,23 @@ def test_compaction_keeps_every_mode_equal(spark, tmp_path):
         assert _rows(packed.current()) == _rows(plain.current()), mode
         assert _rows(packed.current(before=2)) == _rows(plain.current(before=2)), mode
         assert _rows(packed.current(before=4)) == _rows(plain.current(before=4)), mode
+
+
+def test_crash_leftovers_are_ignored_and_replaced(spark, tmp_path):
+    from clickweave.operators.merge import APPLY
+
+    path = str(tmp_path / "crash")
+    t = MergeTable(spark, path, ["k"], ["v"], "add", schema="k string, v long")
+    schema = f"{BATCH} long, k string, v long"
+    t.apply(spark.createDataFrame([(1, "a", 1)], schema))
+    # Made-up leftovers of two crashed calls: data written, log never written.
+    leftover = spark.createDataFrame([(5, "a", 100), (6, "a", 100)], schema)
+    leftover.withColumn(APPLY, F.lit(6).cast("bigint")).write.mode("append").partitionBy(APPLY).parquet(t.data_path)
+    spark.createDataFrame([(7, "b", 100)], schema).withColumn(APPLY, F.lit(7).cast("bigint")).write.mode(
+        "append").partitionBy(APPLY).parquet(t.data_path)
+    again = MergeTable(spark, path, ["k"], ["v"], "add", schema="k string, v long")
+    assert _rows(again.current()) == [("a", 1)]
+    again.apply(spark.createDataFrame([(6, "a", 2)], schema))
+    again.apply(spark.createDataFrame([(5, "a", 3)], schema))
+    assert _rows(again.current()) == [("a", 6)]
+    assert again.last_batch() == 6

@@ -90,7 +90,7 @@ def test_windowed_word_count_stream_equals_batch(spark, sf001, tmp_path):
     topic = read_table(spark, sf001, "word_feed")
     folder = str(tmp_path / "words")
     _land_in_parts(spark, topic, folder, 3)
-    agg = LG.words_per_window(_stream_of(spark, folder), 5)
+    agg = LG.words_per_window(_stream_of(spark, folder), 5, watermark="1 hour")
     table = LG.stateful_aggregate_job(agg, ["window_start", "word"], ["count"], str(tmp_path / "wc"),
                                       str(tmp_path / "ckpt"), "window_start timestamp, word string, count bigint")
     assert _rows(table.current()) == _rows(LG.words_per_window(topic, 5))
