@@ -22,9 +22,3 @@ def half_up_ratio(num, den, scale: int = 2) -> Column:
     b = den * 2
     q = (a - F.pmod(a, b)) / b
     return F.when(den != 0, q.cast("bigint") / F.lit(float(factor)))
-
-
-def integer_text(c) -> Column:
-    """Text that is an optional minus and digits, as bigint; otherwise NULL."""
-    c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.aggregates import hot_keys, salted_count_and_set
-from clickweave.operators.joins import cogroup, salted_join, skew_split_join
+from clickweave.operators.joins import cogroup, skew_split_join
 from clickweave.operators.sampling import bernoulli_sample, random_part
 from clickweave.plans import actions as A
 from clickweave.plans import categories as C
@@ -173,9 +173,17 @@ def user_action_cogroup(spark: SparkSession, root: str, start_date=START, end_da
                           F.transform("_names", lambda s: s["name"]).alias("names"))
 
 
-def salted_session_user_join(spark: SparkSession, root: str, n: int = 10, start_date=START, end_date=END):
+def salted_session_user_join(spark: SparkSession, root: str, n: int = 10, hot: int = 1, start_date=START,
+                             end_date=END) -> DataFrame:
+    """Sessions joined to users with the heaviest users' sessions spread ``n`` ways.
+
+    Only the hot users' profile rows are copied (``n`` times each); every
+    other session joins plainly, so the result is exactly the plain join.
+    """
+    sess = sessions(spark, root, start_date, end_date)
     attrs = _users(spark, root).select("user_id", *S.USER_ATTRIBUTES)
-    joined = salted_join(sessions(spark, root, start_date, end_date), attrs, "user_id", n)
+    hottest = hot_keys(sess.select("user_id"), "user_id", 0.1, hot).select("user_id")
+    joined = skew_split_join(sess, attrs, "user_id", hottest, n)
     return joined.select(*S.SESSION_COLUMNS, *S.USER_ATTRIBUTES)
 
 

@@ -52,8 +52,3 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.1, k: int = 1, seed: i
     )
     w = Window.orderBy(F.col("est_share").desc(), F.col(key).asc())
     return ranked.withColumn("rank", F.row_number().over(w))
-
-
-def conditional_counts(df: DataFrame, keys: Sequence[str], conditions: dict[str, Column]) -> DataFrame:
-    """One grouping with a ``count_if`` per named condition."""
-    return df.groupBy(*keys).agg(*[F.count_if(cond).alias(name) for name, cond in conditions.items()])

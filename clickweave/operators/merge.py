@@ -32,14 +32,17 @@ Three merge modes cover the stores the jobs keep:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
 APPLY = "apply_id"
+# Apply id logged for batches that contributed no rows (no data partition exists).
+NO_DATA = -1
 
 
 class MergeTable:
@@ -106,13 +109,20 @@ class MergeTable:
 
     # ---- writing -------------------------------------------------------------
 
-    def apply(self, delta: DataFrame) -> None:
+    def apply(self, delta: DataFrame, batch_ids=None, unique: bool = False) -> None:
         """Merge a delta carrying a ``batch_id`` column; committed or repeated batches count once.
 
-        The delta's batch ids are collected first (a handful per micro-batch),
-        so a batch that is already committed costs no write at all.
+        ``batch_ids`` names the batches the delta holds when the caller knows
+        them (a micro-batch knows its own id); otherwise they are collected
+        from the delta. A batch that is already committed costs no write.
+        ``unique`` says the delta has at most one row per batch and key (an
+        aggregate, or rows keyed by offset), which saves the shuffle that
+        removes a batch delivered twice in one call.
         """
-        ids = {int(r[BATCH]) for r in delta.select(BATCH).distinct().collect()}
+        if batch_ids is None:
+            ids = {int(r[BATCH]) for r in delta.select(BATCH).distinct().collect()}
+        else:
+            ids = {int(b) for b in batch_ids}
         log = self._log()
         todo = sorted(i for i in ids if i not in log)
         if not todo:
@@ -122,9 +132,14 @@ class MergeTable:
         if len(todo) != len(ids):
             wanted = self.spark.createDataFrame([(i,) for i in todo], f"{BATCH} bigint")
             fresh = fresh.join(F.broadcast(wanted), BATCH, "left_semi")
-        fresh = fresh.dropDuplicates([BATCH] + self.keys).withColumn(APPLY, F.lit(apply_id).cast("bigint"))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(APPLY).parquet(self.data_path))
+        if not unique:
+            fresh = fresh.dropDuplicates([BATCH] + self.keys)
+        fresh = fresh.withColumn(APPLY, F.lit(apply_id).cast("bigint"))
+        written = Observation(f"merge-{uuid.uuid4().hex}")
+        (fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(APPLY).parquet(self.data_path))
+        if written.get["rows"] == 0:
+            apply_id = NO_DATA
         entries = self.spark.createDataFrame([(i, apply_id) for i in todo], f"{BATCH} bigint, {APPLY} bigint")
         entries.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
         log.update({i: apply_id for i in todo})
@@ -142,9 +157,9 @@ class MergeTable:
     def _data(self, before: int | None = None) -> DataFrame | None:
         upto = self._snapshot_upto(before)
         batches = [b for b in self._log() if (before is None or b < before) and (upto is None or b > upto)]
+        applies = sorted({self._log()[b] for b in batches} - {NO_DATA})
         data = None
-        if batches:
-            applies = sorted({self._log()[b] for b in batches})
+        if applies:
             paths = [f"{self.data_path}/{APPLY}={a}" for a in applies]
             data = self.spark.read.option("basePath", self.data_path).parquet(*paths).drop(APPLY)
             if before is not None:

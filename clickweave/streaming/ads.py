@@ -206,29 +206,33 @@ class AdClickJob:
         return df.withColumn(BATCH, F.lit(epoch).cast("bigint"))
 
     def _process(self, msgs: DataFrame, epoch: int) -> None:
-        self.quarantine.apply(self._tag(rejected_clicks(msgs), epoch))
+        self.quarantine.apply(self._tag(rejected_clicks(msgs), epoch), [epoch], unique=True)
         parsed = with_batches(parse_clicks(msgs), self.batch_seconds, self.origin).persist()
+        earlier_bans = self.bans.current(before=epoch).persist()
+        new_bans = None
         try:
-            earlier_bans = self.bans.current(before=epoch)
             candidates = _keep_unbanned(parsed, earlier_bans)
             fresh = candidates.join(earlier_bans.select("user_id"), "user_id", "left_anti")
             per_batch = _per_batch_counts(fresh)
             prior = self.user_counts.current(before=epoch, only_keys=per_batch)
-            new_bans = first_crossings(per_batch, self.threshold, prior)
+            new_bans = first_crossings(per_batch, self.threshold, prior).persist()
             kept = _keep_unbanned(candidates, new_bans).persist()
             try:
-                self.bans.apply(self._tag(new_bans, epoch))
-                self.user_counts.apply(self._tag(user_daily_counts(kept), epoch))
+                self.bans.apply(self._tag(new_bans, epoch), [epoch], unique=True)
+                self.user_counts.apply(self._tag(user_daily_counts(kept), epoch), [epoch], unique=True)
                 delta = running_stats(kept)
-                self.stats.apply(self._tag(self._plus(self.stats, delta, epoch), epoch))
+                self.stats.apply(self._tag(self._plus(self.stats, delta, epoch), epoch), [epoch], unique=True)
                 touched = delta.select("click_date", "province").distinct()
                 totals = self.stats.current(before=epoch + 1).join(touched, ["click_date", "province"], "left_semi")
-                self.top.apply(self._tag(province_top(totals, self.k), epoch))
-                self.trend.apply(self._tag(self._plus(self.trend, click_trend(parsed), epoch), epoch))
+                self.top.apply(self._tag(province_top(totals, self.k), epoch), [epoch], unique=True)
+                self.trend.apply(self._tag(self._plus(self.trend, click_trend(parsed), epoch), epoch), [epoch], unique=True)
             finally:
                 kept.unpersist()
         finally:
             parsed.unpersist()
+            earlier_bans.unpersist()
+            if new_bans is not None:
+                new_bans.unpersist()
 
     @staticmethod
     def _plus(table: MergeTable, delta: DataFrame, epoch: int) -> DataFrame:

@@ -109,12 +109,12 @@ class VisitLogJob:
         try:
             visits = parse_visits(lines, self.cookie_index).withColumn(
                 "window_start", F.window("event_ts", "60 seconds").start).persist()
-            self.rejects.apply(rejected_visits(lines, self.cookie_index).withColumn(BATCH, tag))
-            self.archive.apply(visits.drop("window_start").withColumn(BATCH, tag))
-            self.pv.apply(visits.groupBy("window_start").agg(F.count(F.lit(1)).alias("pv")).withColumn(BATCH, tag))
-            self.ips.apply(visits.select("window_start", "ip", F.lit(True).alias("seen")).distinct().withColumn(BATCH, tag))
+            self.rejects.apply(rejected_visits(lines, self.cookie_index).withColumn(BATCH, tag), [epoch], unique=True)
+            self.archive.apply(visits.drop("window_start").withColumn(BATCH, tag), [epoch], unique=True)
+            self.pv.apply(visits.groupBy("window_start").agg(F.count(F.lit(1)).alias("pv")).withColumn(BATCH, tag), [epoch], unique=True)
+            self.ips.apply(visits.select("window_start", "ip", F.lit(True).alias("seen")).distinct().withColumn(BATCH, tag), [epoch], unique=True)
             self.cookies.apply(visits.select("window_start", "cookie", F.lit(True).alias("seen")).distinct()
-                               .withColumn(BATCH, tag))
+                               .withColumn(BATCH, tag), [epoch], unique=True)
             touched = visits.select("window_start").distinct()
             upto = epoch + 1
             pv = self.pv.current(upto, touched)
@@ -124,7 +124,7 @@ class VisitLogJob:
                 "window_start", F.date_format("window_start", "yyyy-MM-dd").alias("day"), F.col("pv").cast("bigint"),
                 F.coalesce("ip_count", F.lit(0)).cast("bigint").alias("ip_count"),
                 F.coalesce("cookie_count", F.lit(0)).cast("bigint").alias("cookie_count"))
-            self.datalog.apply(counts.withColumn(BATCH, tag))
+            self.datalog.apply(counts.withColumn(BATCH, tag), [epoch], unique=True)
             visits.unpersist()
         finally:
             lines.unpersist()
@@ -206,7 +206,7 @@ def stateful_aggregate_job(aggregated: DataFrame, keys: list[str], values: list[
     table = MergeTable(spark, store, keys, values, "replace", schema=schema)
 
     def process(df: DataFrame, epoch: int) -> None:
-        table.apply(df.withColumn(BATCH, F.lit(int(epoch)).cast("bigint")))
+        table.apply(df.withColumn(BATCH, F.lit(int(epoch)).cast("bigint")), [int(epoch)], unique=True)
 
     q = (aggregated.writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -282,10 +282,10 @@ class CappedTopicReader:
                     last, start = end, None
                     continue
                 batch += 1
-                output.apply(transform(chunk).withColumn(BATCH, F.lit(batch).cast("bigint")))
+                output.apply(transform(chunk).withColumn(BATCH, F.lit(batch).cast("bigint")), [batch], unique=True)
                 self.progress.apply(self.spark.createDataFrame(
                     [(batch, "reader", int(end), int(n))],
-                    f"{BATCH} bigint, job string, last_offset bigint, records bigint"))
+                    f"{BATCH} bigint, job string, last_offset bigint, records bigint"), [batch], unique=True)
             finally:
                 chunk.unpersist()
             last, start = end, end + 1
@@ -439,8 +439,8 @@ def stream_with_rejects(stream: DataFrame, transform, rejects, store: str, check
         tag = F.lit(int(epoch)).cast("bigint")
         df = df.persist()
         try:
-            out.apply(transform(df).withColumn(BATCH, tag))
-            bad.apply(rejects(df).withColumn(BATCH, tag))
+            out.apply(transform(df).withColumn(BATCH, tag), [epoch], unique=True)
+            bad.apply(rejects(df).withColumn(BATCH, tag), [epoch], unique=True)
         finally:
             df.unpersist()
 

@@ -119,3 +119,13 @@ def test_crash_leftovers_are_ignored_and_replaced(spark, tmp_path):
     again.apply(spark.createDataFrame([(5, "a", 3)], schema))
     assert _rows(again.current()) == [("a", 6)]
     assert again.last_batch() == 6
+
+
+def test_fully_salted_join_equals_plain(spark, sf001):
+    from clickweave.operators.joins import salted_join
+    from clickweave.sources.tables import read_table
+
+    sessions = jobs.session_aggregate(spark, sf001).select("session_id", "user_id")
+    users = read_table(spark, sf001, "user_info").select("user_id", "age")
+    plain = sessions.join(users, "user_id")
+    assert _rows(salted_join(sessions, users, "user_id", 5).select(*plain.columns)) == _rows(plain)

@@ -216,3 +216,13 @@ def test_kv_round_trip(spark):
     back = S.import_records(S.export_records(sessions))
     want = sorted(tuple(r) for r in sessions.drop("user_id").select(*back.columns).collect())
     assert sorted(tuple(r) for r in back.collect()) == want
+
+
+def test_field_replacement_and_signed_durations(spark):
+    from clickweave.functions.records import replace_field
+    from clickweave.functions.times import seconds_between
+
+    df = spark.createDataFrame([("a=1|b=2", T0, T0 - dt.timedelta(seconds=90))], "r string, t1 timestamp, t2 timestamp")
+    row = df.select(replace_field("r", "b", F.lit(7)).alias("x"), replace_field("r", "c", F.lit(7)).alias("y"),
+                    seconds_between("t1", "t2").alias("d")).first()
+    assert (row.x, row.y, row.d) == ("a=1|b=7", "a=1|b=2", -90)
