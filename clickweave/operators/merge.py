@@ -32,10 +32,9 @@ Three merge modes cover the stores the jobs keep:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -135,15 +134,22 @@ class MergeTable:
         if not unique:
             fresh = fresh.dropDuplicates([BATCH] + self.keys)
         fresh = fresh.withColumn(APPLY, F.lit(apply_id).cast("bigint"))
-        written = Observation(f"merge-{uuid.uuid4().hex}")
-        (fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(APPLY).parquet(self.data_path))
-        if written.get["rows"] == 0:
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(APPLY).parquet(self.data_path))
+        if not self._written(apply_id):
             apply_id = NO_DATA
         entries = self.spark.createDataFrame([(i, apply_id) for i in todo], f"{BATCH} bigint, {APPLY} bigint")
         entries.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
         log.update({i: apply_id for i in todo})
 
+    def _written(self, apply_id: int) -> bool:
+        """Whether the call left a data partition (an empty delta writes none)."""
+        try:
+            self.spark.read.parquet(f"{self.data_path}/{APPLY}={apply_id}")
+        except AnalysisException:
+            return False
+        return True
+
     def compact(self, upto: int) -> None:
         """Write the state left by committed batches up to ``upto`` as a snapshot, then commit it."""
         state = self.current(before=upto + 1).withColumn(BATCH, F.lit(upto).cast("bigint"))

@@ -8,7 +8,7 @@ expressions (whole-stage codegen, no Python).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.lists import id_list
@@ -62,17 +62,16 @@ def session_rows(raw: DataFrame, start_date: str, end_date: str) -> DataFrame:
 
 
 def write_typed_actions(raw: DataFrame, typed_path: str, reject_path: str) -> dict[str, int]:
-    """Write the typed table partitioned by ``action_date`` and the rejects unchanged.
+    """Write the typed table partitioned by ``action_date`` and the rejects unchanged; return the counts.
 
-    Counts are gathered by observations on the two writes themselves, so no
-    extra pass over the data is made to report them.
+    The counts are read back from the two written tables, where Parquet
+    answers a row count from file footers without scanning the data.
     """
-    kept_obs, rejected_obs = Observation("kept"), Observation("rejected")
-    typed = typed_actions(raw).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
-    typed.write.mode("overwrite").partitionBy("action_date").parquet(typed_path)
-    rejects = rejected_actions(raw).observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
-    rejects.write.mode("overwrite").parquet(reject_path)
-    kept, rejected = kept_obs.get["rows"], rejected_obs.get["rows"]
+    spark = raw.sparkSession
+    typed_actions(raw).write.mode("overwrite").partitionBy("action_date").parquet(typed_path)
+    rejected_actions(raw).write.mode("overwrite").parquet(reject_path)
+    kept = spark.read.parquet(typed_path).count()
+    rejected = spark.read.parquet(reject_path).count()
     return {"read": kept + rejected, "kept": kept, "rejected": rejected}
 
 

@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from clickweave.context import build_session  # noqa: E402
+from clickweave.context import build_session
 
 
 @pytest.fixture(scope="session")

@@ -137,6 +137,7 @@ def _clicks(spark, rows):
 
 
 def test_rule_f_ban_timing(spark):
+    # Made-up ad clicks for the test: one user on one ad, two clicks per batch, plus broken messages.
     base = dt.datetime(2024, 3, 1, 0, 0, 0)
     ms = int(base.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     rows = []
@@ -155,6 +156,7 @@ def test_rule_f_ban_timing(spark):
 
 
 def test_ad_job_batch_by_batch_replay_equals_closed_form(spark, tmp_path):
+    # Made-up ad clicks for the test from two users.
     base = dt.datetime(2024, 3, 1, 0, 0, 0)
     ms = int(base.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     rows = []
@@ -179,6 +181,7 @@ def test_ad_job_batch_by_batch_replay_equals_closed_form(spark, tmp_path):
 
 
 def test_rule_g_access_time(spark):
+    # A made-up access-log line for the test.
     line = ('h.example 1.2.3.4 - - [17/Jan/2017:00:52:46 +0800] "GET /a HTTP/1.1" "text/html" 200 5 '
             '"http://r/" "bt=carloan09&pf=ios&ch=329" "agent" "-" "-" "id1"')
     df = spark.createDataFrame([(1, line), (2, "cut short")], "msg_offset long, value string")
@@ -189,6 +192,7 @@ def test_rule_g_access_time(spark):
 
 def test_rule_h_item_classes(spark):
     host = "http://www.autonews.example/"
+    # Made-up item-log lines for the test, one per class plus broken ones.
     lines = [
         (1, f"1&m1&u&{host}2024-03-01/123456789.html&100000726;100000730;111111111;222222222&0&null&null&null"),
         (2, f"2&m2&u&{host}2024-03-01/123456789.html&77&0&null&null&55"),
@@ -226,3 +230,17 @@ def test_field_replacement_and_signed_durations(spark):
     row = df.select(replace_field("r", "b", F.lit(7)).alias("x"), replace_field("r", "c", F.lit(7)).alias("y"),
                     seconds_between("t1", "t2").alias("d")).first()
     assert (row.x, row.y, row.d) == ("a=1|b=7", "a=1|b=2", -90)
+
+
+def test_typed_load_writes_partitions_and_rejects(spark, sf0001, tmp_path):
+    from clickweave.sources.tables import read_table
+    from clickweave.plans.actions import write_typed_actions
+
+    raw = read_table(spark, sf0001, "user_visit_action")
+    counts = write_typed_actions(raw, str(tmp_path / "typed"), str(tmp_path / "rejects"))
+    assert counts["read"] == raw.count() and counts["kept"] == typed_actions(raw).count()
+    assert counts["rejected"] == counts["read"] - counts["kept"]
+    back = spark.read.parquet(str(tmp_path / "typed"))
+    assert "action_date" in back.columns and back.count() == counts["kept"]
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rejects.columns == raw.columns

@@ -9,6 +9,7 @@ from clickweave.sources.text import read_delimited, write_lines
 
 def test_delimited_load_trims_and_casts(spark, tmp_path):
     path = tmp_path / "emp.csv"
+    # Made-up employment lines for the test, with blanks and a non-numeric count.
     path.write_text("North, shop ,12 ,retail,3\nSouth,mill,x,steel,1\nEast,farm,40,food, 2\n")
     rows = read_delimited(spark, str(path), "province string, company string, employ int, industry string, "
                                             "unemployment int").orderBy("province").collect()
@@ -18,6 +19,7 @@ def test_delimited_load_trims_and_casts(spark, tmp_path):
 
 def test_employment_rank_through_jdbc(spark, tmp_path):
     path = tmp_path / "emp.csv"
+    # Made-up employment lines for the test.
     path.write_text("North,shop,12,retail,3\nSouth,mill,7,steel,1\nEast,farm,40,food,2\n")
     url = f"jdbc:derby:{tmp_path / 'db'};create=true"
     sink = TableSink(spark, url, "jdbc", {"driver": "org.apache.derby.jdbc.EmbeddedDriver",
