@@ -40,9 +40,16 @@ def to_typed(parsed: DataFrame) -> DataFrame:
 
 
 def typed_actions(raw: DataFrame) -> DataFrame:
-    """Rows whose time parses, typed; repeated rows stay repeated."""
-    parsed = with_parsed_time(raw)
-    return to_typed(parsed.where(F.col("action_ts").isNotNull()))
+    """Rows whose time parses, typed; repeated rows stay repeated.
+
+    The parsed time is produced by exploding a zero-or-one element array, so
+    the parse runs once per row: a plain ``where(action_ts IS NOT NULL)``
+    would be pushed below the projection and parse every row twice. Filters
+    the caller put on raw columns still reach the scan.
+    """
+    parsed_once = F.filter(F.array(parse_action_time("action_time")), lambda t: t.isNotNull())
+    parsed = raw.select("*", F.explode(parsed_once).alias("action_ts"))
+    return to_typed(parsed)
 
 
 def rejected_actions(raw: DataFrame) -> DataFrame:
