@@ -45,44 +45,54 @@ def _users(spark, root):
 
 
 def session_rows(spark, root, start_date=START, end_date=END) -> DataFrame:
+    """Typed action rows of a load-date range that belong to a session."""
     return A.session_rows(_raw(spark, root), start_date, end_date)
 
 
 def sessions(spark, root, start_date=START, end_date=END) -> DataFrame:
+    """Per-session summaries of a load-date range."""
     return S.session_aggregate(session_rows(spark, root, start_date, end_date))
 
 
 def filtered_sessions(spark, root, start_date=START, end_date=END, params: S.SessionFilter = S.SessionFilter()):
+    """Sessions of known users that pass the given filter, with user attributes."""
     return S.enrich_and_filter(sessions(spark, root, start_date, end_date), _users(spark, root), params)
 
 
 # ---- actions -------------------------------------------------------------
 
 def actions_typed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Actions whose time parses, with typed times, dates and id lists."""
     return A.typed_actions(_raw(spark, root))
 
 
 def action_time_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Date, hour and minute keys of every typed action, and whether it was loaded late."""
     return A.time_keys_table(A.typed_actions(_raw(spark, root)))
 
 
 def action_rank_in_session(spark: SparkSession, root: str) -> DataFrame:
+    """Each action's position in its session by time, and the session's size."""
     return A.rank_in_session(A.typed_actions(_raw(spark, root)))
 
 
 def action_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A seeded Bernoulli sample of the raw action rows."""
     return bernoulli_sample(_raw(spark, root), fraction, seed)
 
 
 def action_random_split(spark: SparkSession, root: str, weights: Sequence[float] = (0.7, 0.3), seed: int = 42):
+    """Every action assigned to one of two parts at random by the given weights."""
     return _raw(spark, root).select("action_id", "session_id", random_part(weights, seed).alias("part"))
 
 
 def daily_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Actions and exact distinct users, sessions and clicked products per load date."""
     return A.daily_distinct_counts(_raw(spark, root))
 
 
 def hot_user_detect(spark: SparkSession, root: str, fraction: float = 0.1, k: int = 1, seed: int = 7) -> DataFrame:
+    """The most frequent users of a sample, with their estimated share of all actions."""
     return hot_keys(_raw(spark, root), "user_id", fraction, k, seed).select(
         "user_id", "est_share", F.col("rank").cast("int"))
 
@@ -90,35 +100,42 @@ def hot_user_detect(spark: SparkSession, root: str, fraction: float = 0.1, k: in
 # ---- sessions ------------------------------------------------------------
 
 def session_aggregate(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """One summary row per session."""
     return sessions(spark, root, start_date, end_date)
 
 
 def session_enrich_filter(spark: SparkSession, root: str, start_date=START, end_date=END,
                           params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """Sessions of known users with their attributes, kept when they pass the filter."""
     return filtered_sessions(spark, root, start_date, end_date, params)
 
 
 def session_stats(spark: SparkSession, root: str, start_date=START, end_date=END,
                   params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """Session count and visit-length and step-count bucket ratios."""
     return S.session_stats(filtered_sessions(spark, root, start_date, end_date, params))
 
 
 def daily_session_stats(spark: SparkSession, root: str, start_date=START, end_date=END,
                         params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """Session statistics per start date."""
     return S.daily_session_stats(filtered_sessions(spark, root, start_date, end_date, params))
 
 
 def hourly_session_share(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Sessions starting in each hour and their share of the day."""
     return S.hourly_session_share(sessions(spark, root, start_date, end_date))
 
 
 def session_sample(spark: SparkSession, root: str, n: int = 3000, seed: int = 0, start_date=START, end_date=END,
                    params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """A repeatable sample of sessions, equal per day and proportional per hour."""
     return S.session_sample(filtered_sessions(spark, root, start_date, end_date, params), n, seed)
 
 
 def category_counts(spark: SparkSession, root: str, start_date=START, end_date=END,
                     params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """Clicks, orders and payments per category over the kept sessions' actions."""
     rows = session_rows(spark, root, start_date, end_date)
     kept = filtered_sessions(spark, root, start_date, end_date, params)
     return C.category_counts(C.actions_of_sessions(rows, kept))
@@ -126,6 +143,7 @@ def category_counts(spark: SparkSession, root: str, start_date=START, end_date=E
 
 def touched_categories(spark: SparkSession, root: str, start_date=START, end_date=END,
                        params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """Every category the kept sessions clicked, ordered or paid for."""
     rows = session_rows(spark, root, start_date, end_date)
     kept = filtered_sessions(spark, root, start_date, end_date, params)
     return C.touched_categories(C.actions_of_sessions(rows, kept))
@@ -133,11 +151,13 @@ def touched_categories(spark: SparkSession, root: str, start_date=START, end_dat
 
 def top_categories(spark: SparkSession, root: str, k: int = 10, start_date=START, end_date=END,
                    params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """The first k categories by clicks, orders and payments."""
     return C.top_categories(category_counts(spark, root, start_date, end_date, params), k)
 
 
 def top_sessions(spark: SparkSession, root: str, k: int = 10, start_date=START, end_date=END,
                  params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """Per top category, the k sessions that clicked it most."""
     rows = session_rows(spark, root, start_date, end_date)
     kept = C.actions_of_sessions(rows, filtered_sessions(spark, root, start_date, end_date, params))
     return C.top_sessions(kept, C.top_categories(C.category_counts(kept), k), k)
@@ -145,6 +165,7 @@ def top_sessions(spark: SparkSession, root: str, k: int = 10, start_date=START,
 
 def session_details(spark: SparkSession, root: str, n: int = 3000, seed: int = 0, k: int = 10, start_date=START,
                     end_date=END, params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
+    """Every action of the sampled and top sessions, once each."""
     rows = session_rows(spark, root, start_date, end_date)
     kept_sessions = filtered_sessions(spark, root, start_date, end_date, params)
     kept = C.actions_of_sessions(rows, kept_sessions)
@@ -154,18 +175,22 @@ def session_details(spark: SparkSession, root: str, n: int = 3000, seed: int = 0
 
 
 def session_kv_export(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Each session summary as one key=value text record."""
     return S.export_records(sessions(spark, root, start_date, end_date))
 
 
 def session_kv_import(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Exported key=value session records read back into typed columns."""
     return S.import_records(session_kv_export(spark, root, start_date, end_date))
 
 
 def session_length_quantiles(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Approximate median and tail quantiles of session length and steps."""
     return S.length_quantiles(sessions(spark, root, start_date, end_date))
 
 
 def user_action_cogroup(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Per user, the user's sessions and profile name, users from either side kept."""
     left = sessions(spark, root, start_date, end_date).select("user_id", "session_id")
     right = _users(spark, root).select("user_id", F.struct("name").alias("_name"))
     grouped = cogroup(left, right, "user_id", "session_id", "_name", "session_ids", "_names")
@@ -188,6 +213,7 @@ def salted_session_user_join(spark: SparkSession, root: str, n: int = 10, hot: i
 
 
 def skew_split_action_join(spark: SparkSession, root: str, n: int = 100, hot: int = 1) -> DataFrame:
+    """Every action joined to its user's profile, with the hottest user salted."""
     typed = A.typed_actions(_raw(spark, root)).select("action_id", "user_id", "session_id", "action_ts")
     attrs = _users(spark, root).select("user_id", *S.USER_ATTRIBUTES)
     hottest = hot_keys(_raw(spark, root), "user_id", 0.1, hot).select("user_id")
@@ -196,6 +222,7 @@ def skew_split_action_join(spark: SparkSession, root: str, n: int = 100, hot: in
 
 
 def salted_product_click_counts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Clicks and clicking cities per product, grouped in two salted stages."""
     clicks = _raw(spark, root).where(F.col("click_product_id").isNotNull()).select(
         F.col("click_product_id").alias("product_id"), "city_id")
     return salted_count_and_set(clicks, "product_id", "city_id", n, "clicks", "city_ids")
@@ -205,33 +232,40 @@ def salted_product_click_counts(spark: SparkSession, root: str, n: int = 10) ->
 
 def page_transitions(spark: SparkSession, root: str, flow: Sequence[int] = FN.DEFAULT_FLOW, start_date=START,
                      end_date=END) -> DataFrame:
+    """Direct page-to-page moves for each step of a page flow."""
     return FN.page_transitions(spark, session_rows(spark, root, start_date, end_date), flow)
 
 
 def page_funnel(spark: SparkSession, root: str, flow: Sequence[int] = FN.DEFAULT_FLOW, start_date=START,
                 end_date=END) -> DataFrame:
+    """One-step conversion rates of a page flow."""
     return FN.page_funnel(spark, session_rows(spark, root, start_date, end_date), flow)
 
 
 def area_product_clicks(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Product clicks per area with the cities they came from."""
     return P.area_product_clicks(_raw(spark, root), read_table(spark, root, "city_info"), start_date, end_date)
 
 
 def area_top_products(spark: SparkSession, root: str, k: int = 3, start_date=START, end_date=END) -> DataFrame:
+    """The k most clicked known products per area, with level and ownership labels."""
     return P.area_top_products(area_product_clicks(spark, root, start_date, end_date),
                                read_table(spark, root, "product_info"), k)
 
 
 def product_status_json(spark: SparkSession, root: str) -> DataFrame:
+    """Product status and extra-key flag read from each product's JSON text."""
     return P.product_status_table(read_table(spark, root, "product_info"))
 
 
 def product_click_conversion(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Clicks, orders, payments and conversion rates per product."""
     return C.product_conversion(session_rows(spark, root, start_date, end_date),
                                 read_table(spark, root, "product_info"))
 
 
 def task_params(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored task's JSON parameters as typed columns."""
     return T.task_params(read_table(spark, root, "task"))
 
 
@@ -242,35 +276,43 @@ def _clicks(spark, root, batch_seconds=5):
 
 
 def ad_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Typed ad clicks from well-formed click messages."""
     return AD.parse_clicks(read_table(spark, root, "ad_click_log")).drop("msg_ts")
 
 
 def ad_blacklist_filter(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    """The ad clicks the self-updating blacklist lets through."""
     return AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold).select(*AD.PARSED_COLUMNS)
 
 
 def ad_dynamic_blacklist(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    """Users banned for clicking one ad too often in a day, with the batch that banned them."""
     return AD.blacklist(_clicks(spark, root, batch_seconds), threshold)
 
 
 def ad_user_daily_counts(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    """Running clicks per day, user and ad over the kept clicks."""
     return AD.user_daily_counts(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold))
 
 
 def ad_running_stats(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+    """Running clicks per day, province, city and ad over the kept clicks."""
     return AD.running_stats(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold))
 
 
 def ad_province_top(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5,
                     k: int = 3) -> DataFrame:
+    """The k most clicked ads per day and province."""
     return AD.province_top(ad_running_stats(spark, root, threshold, batch_seconds), k)
 
 
 def ad_click_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Clicks per ad and whole minute over all parsed clicks."""
     return AD.click_trend(AD.parse_clicks(read_table(spark, root, "ad_click_log")), as_of)
 
 
 def province_prefix_lookup(spark: SparkSession, root: str, entries=AD.PROVINCE_PREFIXES) -> DataFrame:
+    """Canonical name and code of each clicked province by an ordered prefix list."""
     return AD.province_lookup(AD.parse_clicks(read_table(spark, root, "ad_click_log")), entries)
 
 
@@ -304,30 +346,37 @@ def _topic(spark, root, name):
 
 
 def visit_log_stream(spark: SparkSession, root: str, cookie_index: int = 4) -> DataFrame:
+    """Day, time, IP and cookie of each well-formed visit-log line."""
     return LG.parse_visits(_topic(spark, root, "visit_log"), cookie_index)
 
 
 def stream_pv_uv(spark: SparkSession, root: str, cookie_index: int = 4) -> DataFrame:
+    """Page views and exact distinct IPs and cookies per minute of the visit log."""
     return LG.pv_uv_per_minute(visit_log_stream(spark, root, cookie_index))
 
 
 def approx_daily_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Exact page views and estimated distinct IPs and cookies per day."""
     return LG.approx_daily_uv(visit_log_stream(spark, root))
 
 
 def user_click_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Reported clicks per user and minute from the user-event stream."""
     return LG.user_clicks_per_minute(_topic(spark, root, "user_events"))
 
 
 def user_click_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's running total of reported clicks."""
     return LG.user_click_totals(_topic(spark, root, "user_events"))
 
 
 def stream_os_counts(spark: SparkSession, root: str) -> DataFrame:
+    """User events per operating system and minute."""
     return LG.os_counts_per_minute(_topic(spark, root, "user_events"))
 
 
 def access_log_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the access-log lines that match the fifteen-field layout."""
     return LG.parse_access_log(_topic(spark, root, "access_log"))
 
 
@@ -344,26 +393,32 @@ def access_log_resume(spark: SparkSession, root: str, max_records: int = 1000, s
 
 
 def item_log_stream(spark: SparkSession, root: str, host: str = LG.DEFAULT_ITEM_HOST) -> DataFrame:
+    """Item views classified by kind, with the item id."""
     return LG.classify_items(_topic(spark, root, "item_log"), host)
 
 
 def web_message_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """One keyed record per non-null field of each web message."""
     return LG.fan_out_messages(_topic(spark, root, "web_messages"))
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Words per five-second window of arrival time."""
     return LG.words_per_window(_topic(spark, root, "word_feed"), 5)
 
 
 def stream_sliding_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Words per twenty-second window starting every ten seconds."""
     return LG.words_per_sliding_window(_topic(spark, root, "word_feed"), 20, 10)
 
 
 def word_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The first two words of each word-feed line as a name and a count text."""
     return LG.ingest_words(_topic(spark, root, "word_feed"))
 
 
 def topic_square_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Squares of the integer messages of the word feed."""
     return LG.square_integers(_topic(spark, root, "word_feed"))
 
 
@@ -374,66 +429,81 @@ def _docs(spark, root):
 
 
 def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every word of the document corpus."""
     return TX.word_counts(_docs(spark, root))
 
 
 def line_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every distinct line of the corpus."""
     return TX.line_frequency(_docs(spark, root))
 
 
 def char_count(spark: SparkSession, root: str) -> DataFrame:
+    """Total lines and characters of the corpus."""
     return TX.char_count(_docs(spark, root))
 
 
 def text_tokenize(spark: SparkSession, root: str) -> DataFrame:
+    """Each document split into lower-case words two ways."""
     return TX.tokenize(_docs(spark, root))
 
 
 def text_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of every word of every document."""
     return TX.tfidf(_docs(spark, root))
 
 
 # ---- models ----------------------------------------------------------------
 
 def naive_bayes_text(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Held-out language predictions of a naive Bayes text classifier."""
     return ML.naive_bayes_text(_docs(spark, root), seed).predictions
 
 
 def word2vec_synonyms(spark: SparkSession, root: str, word: str = "the", k: int = 5) -> DataFrame:
+    """Nearest words to a query word by learned word vectors."""
     return ML.word2vec_synonyms(_docs(spark, root), word, k)
 
 
 def pca_components(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The first principal components of the embedding vectors."""
     return ML.pca_components(read_table(spark, root, "embeddings"), k)
 
 
 def kmeans_clusters(spark: SparkSession, root: str, k: int = 2, seed: int = 42) -> DataFrame:
+    """Each embedding's k-means cluster, centre and squared distance."""
     return ML.kmeans_clusters(read_table(spark, root, "embeddings"), k, 20, seed).predictions
 
 
 def vector_index(spark: SparkSession, root: str, max_categories: int = 4) -> DataFrame:
+    """Distinct values per vector position and whether it is categorical."""
     return ML.vector_feature_cardinality(read_table(spark, root, "embeddings"), max_categories)
 
 
 def tree_regression(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Held-out predictions of a regression tree on the embeddings."""
     return ML.tree_regression(read_table(spark, root, "embeddings"), seed).predictions
 
 
 def logistic_multiclass(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+    """Held-out predictions of a ten-class logistic regression on the embeddings."""
     return ML.logistic_multiclass(read_table(spark, root, "embeddings"), seed).predictions
 
 
 def logistic_binary_quality(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+    """Quality scores of a binary logistic regression on word weights."""
     return ML.logistic_binary_quality(_docs(spark, root), read_table(spark, root, "labels"), seed).predictions
 
 
 def model_save_and_score(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Predictions of a saved and reloaded classifier for every embedding."""
     return ML.save_and_score(read_table(spark, root, "embeddings"), path or fresh_dir(spark, "model"))
 
 
 # ---- population ------------------------------------------------------------
 
 def population_yearly_summary(spark: SparkSession, root: str, increments=None, sink: TableSink | None = None):
+    """Yearly increments plus the history's mean row labelled 2014."""
     history = POP.history_from_orders(read_table(spark, root, "orders"))
     out = POP.yearly_summary(history, POP.increments(spark, increments))
     if sink is not None:
@@ -443,6 +513,7 @@ def population_yearly_summary(spark: SparkSession, root: str, increments=None, s
 
 
 def population_projection(spark: SparkSession, root: str, increments=None, sink: TableSink | None = None):
+    """Each future year's measures as the history mean plus its increment."""
     history = POP.history_from_orders(read_table(spark, root, "orders"))
     out = POP.projection(history, POP.increments(spark, increments))
     if sink is not None:
@@ -458,16 +529,19 @@ def _sink(spark, sink, purpose):
 
 def session_analysis_task(spark: SparkSession, root: str, task_id: int = 2, sink: TableSink | None = None,
                           n: int = 100, seed: int = 0) -> DataFrame:
+    """Session analysis of one stored task; results appended with the task id."""
     runs, sink = _sink(spark, sink, "session-task")
     return runs.session_analysis(spark, root, task_id, sink, n, seed)
 
 
 def page_convert_task(spark: SparkSession, root: str, task_id: int = 5, sink: TableSink | None = None) -> DataFrame:
+    """Page-flow conversion of one stored task; rates appended with the task id."""
     runs, sink = _sink(spark, sink, "page-task")
     return runs.page_convert(spark, root, task_id, sink)
 
 
 def area_top_products_task(spark: SparkSession, root: str, task_id: int = 8,
                            sink: TableSink | None = None) -> DataFrame:
+    """Regional top products of one stored task; rows appended with the task id."""
     runs, sink = _sink(spark, sink, "area-task")
     return runs.area_top_products(spark, root, task_id, sink)
