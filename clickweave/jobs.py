@@ -127,7 +127,7 @@ def hourly_session_share(spark: SparkSession, root: str, start_date=START, end_d
     return S.hourly_session_share(sessions(spark, root, start_date, end_date))
 
 
-def session_sample(spark: SparkSession, root: str, n: int = 3000, seed: int = 0, start_date=START, end_date=END,
+def session_sample(spark: SparkSession, root: str, n: int = 100, seed: int = 0, start_date=START, end_date=END,
                    params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
     """A repeatable sample of sessions, equal per day and proportional per hour."""
     return S.session_sample(filtered_sessions(spark, root, start_date, end_date, params), n, seed)
@@ -163,7 +163,7 @@ def top_sessions(spark: SparkSession, root: str, k: int = 10, start_date=START,
     return C.top_sessions(kept, C.top_categories(C.category_counts(kept), k), k)
 
 
-def session_details(spark: SparkSession, root: str, n: int = 3000, seed: int = 0, k: int = 10, start_date=START,
+def session_details(spark: SparkSession, root: str, n: int = 100, seed: int = 0, k: int = 10, start_date=START,
                     end_date=END, params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
     """Every action of the sampled and top sessions, once each."""
     rows = session_rows(spark, root, start_date, end_date)

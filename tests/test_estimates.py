@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave import jobs
@@ -59,15 +60,16 @@ def test_daily_uv_estimates_within_five_percent(spark, sf001):
         assert abs(r.ip_estimate - e.ips) <= 0.05 * e.ips and abs(r.cookie_estimate - e.cookies) <= 0.05 * e.cookies
 
 
-def test_sample_quota_law(spark, sf001):
+@pytest.mark.parametrize("n", [100, 3000])
+def test_sample_quota_law(spark, sf001, n):
     sessions = jobs.session_enrich_filter(spark, sf001)
-    sample = jobs.session_sample(spark, sf001, n=3000, seed=1)
+    sample = jobs.session_sample(spark, sf001, n=n, seed=1)
     strata = sessions.select(F.to_date("start_time").alias("d"), F.hour("start_time").alias("h"))
     hours = {(r.d, r.h): r["count"] for r in strata.groupBy("d", "h").count().collect()}
     days = {}
     for (d, _), c in hours.items():
         days[d] = days.get(d, 0) + c
-    per_day = 3000 // len(days)
+    per_day = n // len(days)
     want = {k: min(c, c * per_day // days[k[0]]) for k, c in hours.items()}
     got = {}
     for r in sample.collect():
