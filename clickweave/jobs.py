@@ -18,6 +18,7 @@ from clickweave.operators.sampling import bernoulli_sample, random_part
 from clickweave.plans import actions as A
 from clickweave.plans import categories as C
 from clickweave.plans import funnel as FN
+from clickweave.plans import keywords as KW
 from clickweave.plans import products as P
 from clickweave.plans import sessions as S
 from clickweave.plans import task_runs
@@ -264,6 +265,11 @@ def product_click_conversion(spark: SparkSession, root: str, start_date=START, e
                                 read_table(spark, root, "product_info"))
 
 
+def approx_top_keywords(spark: SparkSession, root: str, share: float = 0.03) -> DataFrame:
+    """Search keywords holding at least ``share`` of all searches, with their counts."""
+    return KW.frequent_keywords(_raw(spark, root), share)
+
+
 def task_params(spark: SparkSession, root: str) -> DataFrame:
     """Every stored task's JSON parameters as typed columns."""
     return T.task_params(read_table(spark, root, "task"))

@@ -76,3 +76,13 @@ def test_sample_quota_law(spark, sf001, n):
         k = (r.start_time.date(), r.start_time.hour)
         got[k] = got.get(k, 0) + 1
     assert {k: v for k, v in want.items() if v} == got
+
+
+def test_frequent_keywords_band(spark, sf001):
+    raw = read_table(spark, sf001, "user_visit_action")
+    kw = raw.where(F.col("search_keyword").isNotNull() & (F.col("search_keyword") != ""))
+    n = kw.count()
+    exact = {r.search_keyword: r["count"] for r in kw.groupBy("search_keyword").count().collect()}
+    got = {r.keyword: r.est_count for r in jobs.approx_top_keywords(spark, sf001).collect()}
+    assert all(k in got for k, c in exact.items() if c > 0.05 * n)
+    assert all(exact[k] >= 0.01 * n and abs(c - exact[k]) <= 0.01 * n for k, c in got.items())
