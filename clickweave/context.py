@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -40,26 +40,33 @@ def build_session(master: str = "local[*]", app: str = "clickweave", shuffle_par
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a fresh private folder
-    (and the setting is recorded so later calls agree). A cluster session
+    A local-mode session without the setting gets a fresh private folder,
+    which later calls find as the session's checkpoint folder. A cluster session
     without it is an error: a machine-local folder would not survive the
     loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
-        existing = spark.sparkContext.getCheckpointDir()
-        if existing:
-            root = existing
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local["):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="clickweave-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to the shared root and read it back.
+
+    Later steps then start from the written table: it isn't computed again,
+    and it survives the loss of any executor.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
