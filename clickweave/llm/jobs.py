@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import decontaminate, languages, personal, rules
+from clickweave.llm import decontaminate, languages, passages, personal, rules, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -51,3 +51,20 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     ids = F.array_join(F.array_sort(F.expr("transform(items, x -> cast(x as string))")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(ids, 256).alias("items_sha256"), "contaminated")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from the labels outside the held-out quarter."""
+    docs = read(spark, root, "documents")
+    labels = read(spark, root, "labels").where(id_part(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    found = passages.score_quality(docs, passages.learn_quality(docs, labels))
+    return found.select("doc_id", (id_part(4) == 2).alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages", "attention")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is toxic, learned from the labels outside the held-out fifth."""
+    docs = read(spark, root, "documents")
+    labels = read(spark, root, "labels").where(id_part(5) != 0).select("doc_id", F.col("toxic").alias("label"))
+    found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    return found.select("doc_id", (id_part(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
