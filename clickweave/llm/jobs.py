@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import decontaminate, languages, passages, personal, rules, toxicity
+from clickweave.llm import decontaminate, languages, packing, passages, personal, rules, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -68,3 +70,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = read(spark, root, "labels").where(id_part(5) != 0).select("doc_id", F.col("toxic").alias("label"))
     found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
     return found.select("doc_id", (id_part(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as token pieces placed in sequences of 1024; ``tokenizer_dir`` defaults to ``TOKENIZER_DIR``."""
+    tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return packing.pack_documents(read(spark, root, "documents"), tokenizer).drop("ids")
