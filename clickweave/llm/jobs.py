@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import decontaminate, languages, packing, passages, personal, rules, toxicity
+from clickweave.context import fresh_dir
+from clickweave.llm import decontaminate, languages, packing, passages, personal, rules, toxicity, warc
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -76,3 +77,9 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Every document as token pieces placed in sequences of 1024; ``tokenizer_dir`` defaults to ``TOKENIZER_DIR``."""
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     return packing.pack_documents(read(spark, root, "documents"), tokenizer).drop("ids")
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, read the archives back, and tell how each page is stored."""
+    index = warc.write_archive(read(spark, root, "pages"), fresh_dir(spark, "warc"))
+    return warc.read_archive(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
