@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.context import fresh_dir
-from clickweave.llm import decontaminate, languages, packing, passages, personal, rules, toxicity, warc
+from clickweave.llm import decontaminate, languages, packing, passages, personal, rules, similarity, toxicity, warc
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -83,3 +83,8 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, read the archives back, and tell how each page is stored."""
     index = warc.write_archive(read(spark, root, "pages"), fresh_dir(spark, "warc"))
     return warc.read_archive(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of 5-word shingles have a Jaccard similarity of 0.8 or more."""
+    return similarity.group_similar(read(spark, root, "documents"))
