@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.context import fresh_dir
-from clickweave.llm import decontaminate, languages, packing, passages, personal, rules, similarity, toxicity, warc
+from clickweave.llm import credentials, decontaminate, languages, packing, passages, personal, rules, similarity, toxicity, warc
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -88,3 +88,9 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of 5-word shingles have a Jaccard similarity of 0.8 or more."""
     return similarity.group_similar(read(spark, root, "documents"))
+
+
+def secrets_found(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, as counts and places."""
+    docs = read(spark, root, "documents")
+    return span_digests(credentials.find_secrets(docs, credentials.learn_tags(docs)), ["assign", "access", "hex"])
