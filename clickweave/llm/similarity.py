@@ -5,8 +5,9 @@ under the n-grams of its prefix, in an order that puts frequent n-grams last:
 two sets of the wanted similarity always meet in some list. Relations between
 sets then save work twice:
 
-* First each set is compared only with one leader, a smaller set in the list
-  of its first shared n-gram. Sets that are alike fall into groups this way.
+* First each set is compared only with a leader or two, the sets in its lists
+  that have most n-grams in common with others. Many copies of one text fall
+  into one group this way, since that text leads them.
 * What a group already links is not compared again: in a second pass lists
   skip whole blocks of members of one group and of unfit size, and give only
   pairs across groups. Bitmaps of the sets bound the overlap of these, and
@@ -29,8 +30,9 @@ NGRAM = 5
 #: Similarity in hundredths.
 PERCENT = 80
 #: N-grams in more than one of so many documents are put last, so at most this many times the mean set size are.
-COMMON_SHARE = 20_000
+COMMON_SHARE = 60_000
 BITMAP_BITS = 2048
+FILTER_BITS = 1 << 26
 
 
 def ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -59,18 +61,26 @@ def least_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-PERCENT * (a + b) // (100 + PERCENT))
 
 
+def bitmap(grams: np.ndarray) -> bytes:
+    """Which of ``BITMAP_BITS`` classes of n-grams the set has members in."""
+    present = np.zeros(BITMAP_BITS, np.uint8)
+    present[grams % np.uint64(BITMAP_BITS)] = 1
+    return np.packbits(present).tobytes()
+
+
 def profile(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key`` of every text."""
+    """``doc_id, n_shingles, set_key, bits`` of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(g), set_key(g)) for g in ngram_sets(batch["text"])]
-            sizes, keys = zip(*found) if found else ((), ())
+            found = [(len(g), set_key(g), bitmap(g)) for g in ngram_sets(batch["text"])]
+            sizes, keys, bits = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "n_shingles", "set_key"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "bits"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_key long")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_key long, bits binary")
 
 
 def common_ngrams(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,10 +104,11 @@ def common_ngrams(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def prefix_lists(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``place, gram, set_key, size, leader``: each set under its first n-grams, rare ones first.
+    """``gram, set_key, size, left, lead1, lead2``: each set under its first n-grams, rare ones first.
 
-    Only lists of several sets are given. The leader is one member of the list
-    for all sets of about one size.
+    ``left`` counts its n-grams from that one on. Only lists of several sets are given. Leaders (``common, leader``) are the
+    members of the list with the largest share of common n-grams among sets of
+    about one size, by two ways to divide the sizes.
     """
     known, magnitude = common
 
@@ -115,17 +126,18 @@ def prefix_lists(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> Data
                         rank = np.where(known[at] == grams, magnitude[at], 0).astype(np.uint8)
                     n = len(grams) - (-(-PERCENT * len(grams) // 100)) + 1
                     first = np.argsort(rank, kind="stable")[:n]
-                    parts.append((rank[first], grams[first], np.full(n, key), np.full(n, len(grams))))
+                    parts.append((grams[first], np.full(n, key), np.full(n, len(grams)), np.full(n, 1000 * np.count_nonzero(rank) // len(grams)), len(grams) - np.arange(n)))
             if parts:
-                rank, grams, keys, sizes = map(np.concatenate, zip(*parts))
+                grams, keys, sizes, common, left = map(np.concatenate, zip(*parts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rank.astype(np.int32)), pa.array(grams.view(np.int64)), pa.array(keys), pa.array(sizes.astype(np.int32))],
-                    ["place", "gram", "set_key", "size"])
+                    [pa.array(grams.view(np.int64)), pa.array(keys), pa.array(sizes.astype(np.int32)), pa.array(common.astype(np.int32)),
+                     pa.array(left.astype(np.int32))], ["gram", "set_key", "size", "common", "left"])
 
-    listed = docs.select("text").mapInArrow(run, "place int, gram long, set_key long, size int")
+    listed = docs.select("text").mapInArrow(run, "gram long, set_key long, size int, common int, left int")
     lists = listed.repartition("gram").dropDuplicates(["gram", "set_key"]).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram")))
-    alike = Window.partitionBy("gram", F.floor(F.log("size") * 10))
-    return lists.where("n > 1").withColumn("leader", F.min("set_key").over(alike)).drop("n")
+    leader = F.max(F.struct("common", F.col("set_key").alias("leader")))
+    alike = [Window.partitionBy("gram", F.floor(F.log("size") * 4 + shift)) for shift in (0, 0.5)]
+    return lists.where("n > 1").select("gram", "set_key", "size", "left", leader.over(alike[0]).alias("lead1"), leader.over(alike[1]).alias("lead2"))
 
 
 def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -143,11 +155,11 @@ def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def pairs_across_groups(lists: DataFrame) -> DataFrame:
-    """``a, b``: pairs of sets that share a list, fit in size and are in different groups (column ``grp``)."""
+    """``a, b``: pairs of sets that share a list, can be similar by their sizes and places there, and are in different groups (column ``grp``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_lists(batches):
-            gram, grp, key, size = (table[c].to_numpy() for c in ("gram", "grp", "set_key", "size"))
+            gram, grp, key, size, left = (table[c].to_numpy() for c in ("gram", "grp", "set_key", "size", "left"))
             last = np.searchsorted(np.flatnonzero(np.append(gram[1:] != gram[:-1], True)), np.arange(len(gram)))
             list_end = np.flatnonzero(np.append(gram[1:] != gram[:-1], True))[last] + 1
             edge = np.flatnonzero(np.append((gram[1:] != gram[:-1]) | (grp[1:] != grp[:-1]), True))
@@ -159,8 +171,8 @@ def pairs_across_groups(lists: DataFrame) -> DataFrame:
                 n = (list_end - skip_to)[at:stop]
                 a = np.repeat(np.arange(at, stop), n)
                 b = np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(skip_to[at:stop], n)
-                low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-                fit = 100 * low.astype(np.int64) >= PERCENT * high.astype(np.int64)
+                # In the list of their first common n-gram, that much must be left of both; other lists may miss the pair.
+                fit = np.minimum(left[a], left[b]) >= least_overlap(size[a].astype(np.int64), size[b].astype(np.int64))
                 x, y = key[a[fit]], key[b[fit]]
                 pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
                 if len(pairs):
@@ -168,29 +180,40 @@ def pairs_across_groups(lists: DataFrame) -> DataFrame:
                 at = stop
 
     mixed = lists.withColumn("several", F.min("grp").over(Window.partitionBy("gram")) < F.max("grp").over(Window.partitionBy("gram")))
-    rows = mixed.where("several").select("gram", "grp", "set_key", "size").sortWithinPartitions("gram", "grp")
+    rows = mixed.where("several").select("gram", "grp", "set_key", "size", "left").sortWithinPartitions("gram", "grp")
     return rows.mapInArrow(run, "a long, b long").distinct()
 
 
-def stored_sets(docs: DataFrame, profiles: DataFrame, lists: DataFrame) -> DataFrame:
-    """``set_key, size, bits, grams`` of the sets that share a list with another."""
-    ids = lists.select("set_key").distinct().join(profiles, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``set_key, size, grams`` of the sets in the pairs.
+
+    A table of 2**26 bits tells the tasks which sets are asked for, so only
+    those leave them. It may let others through, but misses none.
+    """
+    slot = F.pmod(F.col("set_key"), F.lit(FILTER_BITS)) + 1
+    asked = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).select(slot.alias("slot")).groupBy(
+        F.expr("bitmap_bucket_number(slot)").alias("part")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
+    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in asked.toLocalIterator():  # 4 kB each
+        wanted[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                sets = list(ngram_sets(batch["text"].slice(at, 500)))
-                bits = []
-                for grams in sets:
-                    present = np.zeros(BITMAP_BITS, np.uint8)
-                    present[grams % np.uint64(BITMAP_BITS)] = 1
-                    bits.append(np.packbits(present).tobytes())
+                sets = {}
+                for grams in ngram_sets(batch["text"].slice(at, 500)):
+                    slot = (key := set_key(grams)) % FILTER_BITS
+                    if wanted.value[slot >> 3] >> (slot & 7) & 1 and key not in seen:
+                        sets[key] = grams
+                seen |= sets.keys()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_key(g) for g in sets]), pa.array([len(g) for g in sets], pa.int64()), pa.array(bits),
-                     pa.array([g.tobytes() for g in sets])], ["set_key", "size", "bits", "grams"])
+                    [pa.array(sets, pa.int64()), pa.array([len(g) for g in sets.values()], pa.int64()),
+                     pa.array([g.tobytes() for g in sets.values()], pa.binary())], ["set_key", "size", "grams"])
 
-    texts = docs.select("doc_id", "text").join(ids.select("doc_id"), "doc_id", "left_semi").select("text")
-    return stored(texts.mapInArrow(run, "set_key long, size long, bits binary, grams binary"), "similar-sets")
+    found = docs.select("text").mapInArrow(run, "set_key long, size long, grams binary")
+    return found.dropDuplicates(["set_key"])
 
 
 def compared(pairs: DataFrame, sets: DataFrame, content: str) -> DataFrame:
@@ -236,18 +259,22 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents linked by a similarity of ``PERCENT`` or more share the smallest id.
 
     Null, empty and blank texts have no n-grams and stay alone, as does a text
-    like no other. Repeated rows each give a row. Rows without an id are linked
-    only with texts of the same n-grams. Only ``doc_id`` and ``text`` are read.
+    like no other. Repeated rows each give a row; ids that are null don't name a
+    group. Only ``doc_id`` and ``text`` are read.
     """
     profiles = stored(profile(docs), "set-profiles")
     lists = stored(prefix_lists(docs, common_ngrams(docs, profiles.count())), "prefix-lists")
-    sets = stored_sets(docs, profiles, lists)
+    bitmaps = profiles.groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = stored(compared(pairs, bitmaps, "bits"), "pairs")
+        return compared(likely, sets_of(docs, likely), "grams")
 
-    led = lists.where("leader != set_key").groupBy(F.col("set_key").alias("a")).agg(F.min(F.struct("place", "gram", "leader"))["leader"].alias("b"))
-    groups = components(compared(led, sets, "grams"))
+    best = lists.groupBy(F.col("set_key").alias("a")).agg(F.max("lead1").alias("lead1"), F.max("lead2").alias("lead2"))
+    led = best.select("a", F.explode(F.array_distinct(F.array("lead1.leader", "lead2.leader"))).alias("b")).where("a != b")
+    groups = components(similar(led))
     grouped = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("grp", F.coalesce("grp", "set_key"))
-    across = stored(compared(pairs_across_groups(grouped), sets, "bits"), "pairs")
-    found = compared(across, sets, "grams")
+    found = similar(pairs_across_groups(grouped))
     links = found.union(groups.select("node", "grp"))
     final = components(links).select(F.col("node").alias("set_key"), "grp")
 
