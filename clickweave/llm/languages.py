@@ -53,7 +53,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     langs = sorted(rows["lang"].unique())
     n = np.zeros((GRAMS, len(langs)))
     n[rows["gram"], rows["lang"].map({x: i for i, x in enumerate(langs)}).astype(int)] = rows["n"]
-    context = n.reshape(-1, 1 << bt.BITS, len(langs)).sum(axis=1)
+    context = n.reshape(GRAMS >> bt.BITS, 1 << bt.BITS, len(langs)).sum(axis=1)
     return langs, np.log((n + 0.05) / (np.repeat(context, 1 << bt.BITS, axis=0) + 0.05 * (1 << bt.BITS))).astype(np.float32)
 
 
@@ -87,6 +87,8 @@ def fit_shares(likely: np.ndarray, first: np.ndarray, sizes: np.ndarray, allowed
 def mixtures(block: bt.Block, model: np.ndarray) -> np.ndarray:
     """The share of each language in each text after choosing its set of languages; zeros without a word."""
     out = np.zeros((block.rows, model.shape[1]), np.float32)
+    if not model.shape[1]:
+        return out
     owners, likely = word_likelihoods(block, model)
     if not len(owners):
         return out

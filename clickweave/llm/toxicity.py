@@ -48,18 +48,16 @@ class FactorizationMachine:
 
     def present(self, owners: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and terms without repeats, for the terms that take part."""
-        at = self.index[slots].astype(np.int64)
-        both = np.unique(owners[at >= 0] * TERMS + at[at >= 0])
+        at = self.index[slots]
+        both = np.unique(owners[at >= 0].astype(np.int64) * TERMS + at[at >= 0])
         return both // TERMS, both % TERMS
 
     def fit(self, owners: np.ndarray, slots: np.ndarray, labels: np.ndarray, epochs: int = 300, rate: float = 0.03) -> None:
-        """Choose the terms by their G statistic, then minimise the log loss by Adam with decay."""
+        """Choose the terms by their G statistic, then minimise the log loss by Adam. No row repeats a slot."""
         n, toxic = len(labels), labels.sum()
         self.base = float(np.log((toxic + 0.5) / (n - toxic + 0.5)))
-        pairs = np.unique(owners * (1 << SLOT_BITS) + slots)
-        of, slot = pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
-        found = np.bincount(slot, minlength=1 << SLOT_BITS)
-        hit = np.bincount(slot, labels[of], 1 << SLOT_BITS)
+        found = np.bincount(slots, minlength=1 << SLOT_BITS)
+        hit = np.bincount(slots[labels[owners] > 0], minlength=1 << SLOT_BITS)
         common = np.flatnonzero(found >= MIN_DOCUMENTS)
         k, m, share = hit[common], found[common], toxic / n
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -68,7 +66,7 @@ class FactorizationMachine:
         self.index[keep] = np.arange(len(keep))
         draw = np.random.default_rng(3)
         self.w, self.v = np.zeros(len(keep)), draw.normal(size=(len(keep), FACTORS)) * 0.05
-        rows, at = self.present(of, slot)
+        rows, at = self.present(owners, slots)
         if not len(keep):
             return
         state = [np.zeros_like(x) for x in (self.w, self.w, self.v, self.v)]
@@ -103,8 +101,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20000) -> F
     machine = FactorizationMachine()
     if rows:
         slots = [np.frombuffer(r.terms, np.int32) for r in rows]
-        owners = np.repeat(np.arange(len(rows)), [len(s) for s in slots])
-        machine.fit(owners, np.concatenate(slots).astype(np.int64), np.array([r.label for r in rows], float))
+        owners = np.repeat(np.arange(len(rows), dtype=np.int32), [len(s) for s in slots])
+        machine.fit(owners, np.concatenate(slots), np.array([r.label for r in rows], float))
     return machine
 
 
