@@ -10,9 +10,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_json(c, schema: str) -> Column:
+    """The text as one JSON value; NULL for single quotes, trailing text or several values.
+
+    The parser ignores what follows a value, so the text is read as the only
+    element of an array.
+    """
+    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, values[0])
+
+
 def json_object_map(c) -> Column:
     """A JSON object as ``map<string,string>`` (nested values kept as JSON text); NULL when invalid."""
-    return F.from_json(_col(c), "map<string,string>")
+    return strict_json(c, "map<string,string>")
 
 
 def json_first_element(c, name: str) -> Column:
@@ -25,7 +35,7 @@ def json_first_element(c, name: str) -> Column:
 def product_status(extend_info) -> Column:
     """Top-level ``product_status`` as an integer (number or quoted digits), else NULL."""
     value = json_object_map(extend_info).getItem("product_status")
-    return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("int"))
+    return F.when(value.rlike(r"^-?[0-9]+\z"), value.try_cast("int"))
 
 
 def has_extra_keys(extend_info) -> Column:

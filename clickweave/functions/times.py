@@ -6,19 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a wall-clock action time: the hour may have one or two digits.
-ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
-EPOCH_MILLIS_SHAPE = r"^[0-9]{1,15}$"
+ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+EPOCH_MILLIS_SHAPE = r"^[0-9]+\z"
+# The last millisecond of the year 9999, where timestamps end.
+LAST_MILLIS = 253402300799999
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def millis_timestamp(c: Column) -> Column:
+    """Text of epoch milliseconds as a timestamp, NULL where no timestamp can hold it."""
+    ms = c.try_cast("bigint")
+    return F.when(ms.between(-LAST_MILLIS, LAST_MILLIS), F.timestamp_millis(ms))
+
+
 def parse_action_time(c) -> Column:
     """``yyyy-MM-dd H:mm:ss`` (UTC) or epoch milliseconds as digits; anything else is NULL."""
     c = _col(c)
     return (
-        F.when(c.rlike(EPOCH_MILLIS_SHAPE), F.timestamp_millis(c.try_cast("bigint")))
+        F.when(c.rlike(EPOCH_MILLIS_SHAPE), millis_timestamp(c))
         .when(c.rlike(ACTION_TIME_SHAPE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd H:mm:ss")))
     )
 
@@ -26,14 +34,14 @@ def parse_action_time(c) -> Column:
 def parse_date_text(c) -> Column:
     """A ``yyyy-MM-dd`` text as a date, NULL when unreadable."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))))
 
 
 def parse_iso_seconds(c) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` as a UTC timestamp, NULL when unreadable."""
     c = _col(c)
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
     )
 
@@ -41,7 +49,7 @@ def parse_iso_seconds(c) -> Column:
 def epoch_millis(c) -> Column:
     """Digits-only text (optional minus) as epoch milliseconds, NULL otherwise."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]{1,15}$"), F.timestamp_millis(c.try_cast("bigint")))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), millis_timestamp(c))
 
 
 def time_keys(ts) -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, salting for hot keys, cogroup and prefix lookup."""
+"""Joins: salting for hot keys, cogroup and prefix lookup."""
 
 from __future__ import annotations
 
@@ -10,32 +10,16 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_broadcast_rows: int = 200_000) -> DataFrame:
-    """Join a dimension, broadcasting it only after checking its row count.
-
-    Beyond the bound the join is left to a shuffle join, where adaptive
-    execution can still split skewed partitions.
-    """
-    if has_at_most(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
 def _row_salt(df: DataFrame, n: int, seed: int) -> F.Column:
     cols = [F.col(c) for c in df.columns]
-    return F.pmod(F.xxhash64(F.lit(seed), *cols, F.monotonically_increasing_id()), F.lit(n)).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(n)).cast("int")
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str | Sequence[str], n: int = 10, how: str = "inner",
                 seed: int = 17) -> DataFrame:
     """Equi-join with every fact row given a salt in ``[0, n)`` and the dimension copied once per salt.
 
-    A hot key is spread over ``n`` tasks; each dimension row meets each fact
+    The salt is a hash of the row, so a repeated task gives the same one. A hot key is spread over ``n`` tasks; each dimension row meets each fact
     row exactly once, so the result equals the plain join.
     """
     keys = [key] if isinstance(key, str) else list(key)

@@ -126,6 +126,9 @@ class MergeTable:
         todo = sorted(i for i in ids if i not in log)
         if not todo:
             return
+        folded = self._snapshot_upto(None)
+        if folded is not None and todo[0] <= folded:
+            raise ValueError(f"batch {todo[0]} comes after the snapshot up to batch {folded}, which can't take it in")
         apply_id = todo[-1]
         fresh = delta.select(BATCH, *self.keys, *self.values)
         if len(todo) != len(ids):

@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 MEASURES = ["total_person", "man_num", "man_rate", "women_num", "women_rate", "age", "dead_amount", "being_money",
             "receive_money", "dead_paid", "dead_money"]
 
-# Default yearly increments: year, then the eleven measures in MEASURES order.
-DEFAULT_INCREMENTS = [
-    (2013, 5000.0, 3000.0, 1.00, 3000.0, 0.25, 2.00, 800.0, 2000.0, 3000.0, 1500.0, 1000.0),
-    (2014, 5500.0, 4100.0, 1.25, 3400.0, 1.25, 3.00, 1000.0, 3000.0, 4000.0, 1600.0, 1200.0),
-    (2015, 10000.0, 4200.0, 1.75, 3500.0, 1.00, 4.00, 1200.0, 4000.0, 4500.0, 1800.0, 1400.0),
-    (2016, 11000.0, 4300.0, 2.00, 3800.0, 1.25, 4.50, 1500.0, 5000.0, 5000.0, 1900.0, 1600.0),
-    (2017, 12000.0, 4400.0, 2.25, 4000.0, 1.50, 5.00, 1800.0, 6000.0, 5500.0, 2000.0, 2000.0),
-]
+# Default yearly increments: each measure grows by the same step from year to year.
+DEFAULT_INCREMENTS = [(year, *[float(year - 2012)] * len(MEASURES)) for year in range(2013, 2018)]
 SCHEMA = "year int, " + ", ".join(f"{m} double" for m in MEASURES)
 SUMMARY_YEAR = 2014
 
@@ -34,7 +28,7 @@ def history_from_orders(orders: DataFrame) -> DataFrame:
     total = F.count(F.lit(1))
     man = F.count_if(F.pmod(F.col("o_custkey"), 2) == 1)
     finished = F.col("o_orderstatus") == "F"
-    agg = orders.groupBy(F.year("o_orderdate").alias("year")).agg(
+    agg = orders.where("o_orderdate is not null").groupBy(F.year("o_orderdate").alias("year")).agg(
         total.alias("t"), man.alias("m"),
         F.avg(F.pmod(F.col("o_custkey"), 60)).alias("age"),
         F.count_if(finished).alias("dead"),

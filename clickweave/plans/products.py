@@ -35,7 +35,7 @@ def area_product_clicks(raw: DataFrame, cities: DataFrame, start_date: str, end_
     clicks = raw.where(F.col("date").between(start_date, end_date) & F.col("click_product_id").isNotNull())
     located = clicks.select("city_id", "click_product_id").join(
         F.broadcast(cities.select("city_id", "city_name", "area")), "city_id", "inner")
-    label = F.concat(F.col("city_id").cast("string"), F.lit(":"), F.col("city_name"))
+    label = F.concat(F.col("city_id").cast("string"), F.lit(":"), F.coalesce("city_name", F.lit("null")))
     return located.groupBy("area", F.col("click_product_id").alias("product_id")).agg(
         F.count(F.lit(1)).alias("click_count"),
         sorted_distinct_join(label).alias("city_infos"),

@@ -193,9 +193,9 @@ def import_records(records: DataFrame) -> DataFrame:
         return record_field(F.col("_e"), name)
 
     def as_int(c: Column) -> Column:
-        return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
+        return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
-    keywords = F.filter(F.split(F.coalesce(field("searchKeywords"), F.lit("")), ",", -1), lambda x: x != "")
+    keywords = F.coalesce(F.split(field("searchKeywords"), ",", -1), F.array().cast("array<string>"))
     return parsed.select(
         field("sessionid").alias("session_id"),
         keywords.alias("search_keywords"),

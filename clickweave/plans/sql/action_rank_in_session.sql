@@ -1,7 +1,8 @@
 -- Position of each action in its session by time, then action id.
 WITH typed AS (
     SELECT action_id, date, user_id, session_id, page_id, search_keyword, click_category_id, click_product_id, city_id,
-        CASE WHEN regexp_full_match(action_time, '[0-9]{1,15}') THEN epoch_ms(CAST(action_time AS BIGINT))
+        CASE WHEN regexp_full_match(action_time, '[0-9]+') AND TRY_CAST(action_time AS BIGINT) <= 253402300799999
+            THEN epoch_ms(CAST(action_time AS BIGINT))
              WHEN regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
                  THEN try_strptime(action_time, '%Y-%m-%d %H:%M:%S') END AS action_ts,
         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS action_date,

@@ -47,15 +47,14 @@ def session_analysis(spark: SparkSession, root: str, task_id: int, sink: TableSi
     try:
         stats = _tagged(S.session_stats(kept), task_id)
         sink.append("session_aggr_stat", stats)
-        sample = S.session_sample(kept, n, seed)
+        sample = S.session_sample(kept, n, seed).persist(StorageLevel.MEMORY_AND_DISK)
         sink.append("session_random_extract", _tagged(sample, task_id))
         actions = C.actions_of_sessions(rows, kept)
         top = C.top_categories(C.category_counts(actions), k)
-        sink.append("top10_category", _tagged(top.drop("rank"), task_id))
-        top_s = C.top_sessions(actions, top, k)
-        sink.append("top10_session", _tagged(top_s.drop("rank"), task_id))
-        chosen = sink.read("session_random_extract").where(F.col("task_id") == task_id).select("session_id") \
-            .unionByName(sink.read("top10_session").where(F.col("task_id") == task_id).select("session_id"))
+        sink.append("top10_category", _tagged(top, task_id))
+        top_s = C.top_sessions(actions, top, k).persist(StorageLevel.MEMORY_AND_DISK)
+        sink.append("top10_session", _tagged(top_s, task_id))
+        chosen = sample.select("session_id").union(top_s.select("session_id"))
         sink.append("session_detail", _tagged(S.session_details(rows, chosen), task_id))
         return stats
     finally:

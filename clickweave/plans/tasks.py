@@ -26,7 +26,7 @@ def task_params(tasks: DataFrame) -> DataFrame:
 
     def integer(name: str):
         v = value(name)
-        return F.when(F.trim(v).rlike(r"^[+-]?[0-9]+$"), F.trim(v).try_cast("int"))
+        return F.when(F.trim(v).rlike(r"^[+-]?[0-9]+\z"), F.trim(v).try_cast("int"))
 
     return tasks.select(
         "task_id", "task_type",

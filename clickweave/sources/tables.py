@@ -57,36 +57,15 @@ def table_path(root: str, name: str) -> str:
 
 # Tables whose rows fan out into many generated rows (text into words and lines), so the work after
 # the scan, not the scan itself, dominates and is worth spreading when the scan is under-split.
-LARGE_TABLES = {"documents"}
-
-
-def read_table(spark: SparkSession, root: str, name: str, spread: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema.
 
     The declared schema only names the columns; Parquet still prunes columns
     and receives pushed filters from whatever the caller selects.
-
-    A Parquet split never divides a row group, so a large table stored as a
-    few big row groups scans in fewer tasks than there are cores. For the
-    text tables (or when ``spread`` is set) such a scan is followed by a
-    round-robin spread to the session's parallelism, so the tokenizing that
-    follows uses every core. A table with at least that many splits, as any
-    table at cluster scale has, is left untouched. (Row filters are pushed
-    below the spread, so it does not help reports whose work is a filter.)
     """
-    path = table_path(root, name)
     schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if spread is None:
-        spread = name in LARGE_TABLES
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -25,8 +25,8 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
 
 
 def write_lines(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write one text line per row, fields joined by ``sep``."""
-    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")).write.mode(
+    """Write one text line per row, fields joined by ``sep``; a null field is empty."""
+    df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]).alias("value")).write.mode(
         "overwrite").text(path)
 
 

@@ -22,13 +22,14 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweave.operators.joins import join_dimension, prefix_lookup
+from clickweave.functions.times import millis_timestamp
+from clickweave.operators.joins import prefix_lookup
 from clickweave.operators.merge import BATCH, MergeTable
 from clickweave.operators.ranking import top_n_per_group
 from clickweave.streaming.runner import run_foreach_batch
 
 ORIGIN = "2024-03-01 00:00:00"
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"^-?[0-9]+\z"
 PARSED_COLUMNS = ["msg_offset", "click_ts", "click_date", "province", "city", "user_id", "ad_id"]
 
 # Ordered province-prefix list: (prefix, canonical name, code); the first matching prefix wins.
@@ -48,7 +49,7 @@ def _valid() -> Column:
     return (
         F.col("value").isNotNull() & (F.size(f) == 5)
         & ms.rlike(INTEGER) & f[3].rlike(INTEGER) & f[4].rlike(INTEGER)
-        & (F.length(F.regexp_replace(ms, "-", "")) <= 15)
+        & millis_timestamp(ms).isNotNull()
         & f[3].try_cast("bigint").isNotNull() & f[4].try_cast("bigint").isNotNull()
     )
 
@@ -57,7 +58,7 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
     """Typed clicks from messages with exactly five space-separated fields (first, fourth, fifth integers)."""
     ok = messages.where(F.coalesce(_valid(), F.lit(False)))
     f = _fields()
-    ts = F.timestamp_millis(f[0].cast("bigint"))
+    ts = millis_timestamp(f[0])
     extra = [c for c in ("msg_ts",) if c in messages.columns]
     return ok.select(
         "msg_offset", ts.alias("click_ts"), F.to_date(ts).alias("click_date"),
@@ -103,7 +104,7 @@ def _per_batch_counts(rows: DataFrame) -> DataFrame:
 
 
 def _keep_unbanned(rows: DataFrame, bans: DataFrame) -> DataFrame:
-    joined = join_dimension(rows, bans.select("user_id", "ban_batch"), "user_id", "left")
+    joined = rows.join(bans.select("user_id", "ban_batch"), "user_id", "left")
     return joined.where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))).drop("ban_batch")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.text import space_tokens
+from clickweave.functions.jsonfields import strict_json
 from clickweave.functions.times import epoch_millis, parse_iso_seconds
 from clickweave.operators.merge import BATCH, MergeTable
 from clickweave.streaming.runner import run_foreach_batch
@@ -29,7 +30,7 @@ WEB_FIELDS = ["ip", "browser", "source", "url", "requestType"]
 DEFAULT_ITEM_HOST = "http://www.autonews.example/"
 ITEM_FIELDS = ["vtime", "muid", "uid", "ucp", "category", "autoSid", "dealerId", "tuanId", "newsId"]
 # Category text of a car-series news view: two fixed ids, then two nine-digit ids.
-NEWS_CATEGORY_PATTERN = r"^100000726;100000730;[0-9]{9};[0-9]{9}$"
+NEWS_CATEGORY_PATTERN = r"^100000726;100000730;[0-9]{9};[0-9]{9}\z"
 
 
 # ---- visit log ---------------------------------------------------------------
@@ -140,12 +141,13 @@ class VisitLogJob:
 
 def parse_user_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """JSON user events with typed click count and event time (NULL when unusable)."""
-    j = F.from_json(F.col("value"), USER_EVENT_SCHEMA)
+    j = strict_json("value", f"struct<{USER_EVENT_SCHEMA}>")
     clicks = j["click_count"]
     return events.select(
         "msg_offset", *keep, j["uid"].alias("uid"), j["os_type"].alias("os_type"),
-        F.when(clicks.rlike(r"^-?[0-9]+$"), clicks.try_cast("bigint")).alias("click_count"),
-        F.when(j["event_time"].rlike(r"^[0-9]+$"), epoch_millis(j["event_time"])).alias("event_ts"),
+        F.when(clicks.rlike(r"^[0-9]+\z") | clicks.rlike(r"^-[0-9]+\z") & F.col("value").rlike(r'"click_count"\s*:\s*-'),
+               clicks.try_cast("bigint")).alias("click_count"),  # text counts only as digits, a number may be negative
+        F.when(j["event_time"].rlike(r"^[0-9]+\z"), epoch_millis(j["event_time"])).alias("event_ts"),
     )
 
 
@@ -302,7 +304,7 @@ def _item_fields() -> Column:
 def _item_ok() -> Column:
     f = _item_fields()
     return F.coalesce(
-        (F.size(f) >= 9) & F.trim(f[0]).rlike(r"^-?[0-9]+$") & F.trim(f[5]).rlike(r"^-?[0-9]+$")
+        (F.size(f) >= 9) & F.trim(f[0]).rlike(r"^-?[0-9]+\z") & F.trim(f[5]).rlike(r"^-?[0-9]+\z")
         & F.trim(f[0]).try_cast("bigint").isNotNull() & F.trim(f[5]).try_cast("bigint").isNotNull(),
         F.lit(False),
     )
@@ -312,7 +314,7 @@ def classify_items(lines: DataFrame, host: str = DEFAULT_ITEM_HOST) -> DataFrame
     """Classify item views: ``nv``/``ns``/``ne`` news views, ``as`` car series, ``di`` dealer, ``ti`` group-buy."""
     f = _item_fields()
     fields = {name: f[i] for i, name in enumerate(ITEM_FIELDS)}
-    article = "^" + re.escape(host) + r"[0-9]{4}-[0-9]{2}-[0-9]{2}/([0-9]{9})\.html$"
+    article = "^" + re.escape(host) + r"[0-9]{4}-[0-9]{2}-[0-9]{2}/([0-9]{9})\.html\z"
 
     def present(c: Column) -> Column:
         return c.isNotNull() & (c != "null")
@@ -416,7 +418,7 @@ def rejected_ingest(lines: DataFrame) -> DataFrame:
 
 def _int_ok() -> Column:
     v = F.col("value")
-    return F.coalesce(v.rlike(r"^-?[0-9]+$") & v.try_cast("int").isNotNull(), F.lit(False))
+    return F.coalesce(v.rlike(r"^-?[0-9]+\z") & v.try_cast("int").isNotNull(), F.lit(False))
 
 
 def square_integers(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ c AS (
         CAST(floor((epoch_us(msg_ts) - epoch_us(TIMESTAMPTZ '2024-03-01 00:00:00+00')) / 5000000) AS BIGINT) AS batch
     FROM p
     WHERE len(f) = 5 AND regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_match(f[4], '-?[0-9]+')
-        AND regexp_full_match(f[5], '-?[0-9]+') AND length(replace(f[1], '-', '')) <= 15
+        AND regexp_full_match(f[5], '-?[0-9]+') AND abs(TRY_CAST(f[1] AS BIGINT)) <= 253402300799999
         AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL
 ), per AS (SELECT click_date, user_id, ad_id, batch, count(*) AS n FROM c GROUP BY ALL),
 run AS (SELECT *, sum(n) OVER (PARTITION BY click_date, user_id, ad_id ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM per),

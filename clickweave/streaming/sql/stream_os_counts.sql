@@ -8,7 +8,8 @@ ev AS (
         CASE WHEN ok THEN json_extract_string(value, '$.os_type') END AS os_type,
         CASE WHEN ok AND regexp_full_match(json_extract_string(value, '$.click_count'), '-?[0-9]+')
              THEN TRY_CAST(json_extract_string(value, '$.click_count') AS BIGINT) END AS click_count,
-        CASE WHEN ok AND regexp_full_match(json_extract_string(value, '$.event_time'), '[0-9]{1,15}')
+        CASE WHEN ok AND regexp_full_match(json_extract_string(value, '$.event_time'), '[0-9]+')
+            AND TRY_CAST(json_extract_string(value, '$.event_time') AS BIGINT) <= 253402300799999
              THEN epoch_ms(CAST(json_extract_string(value, '$.event_time') AS BIGINT)) END AS event_ts
     FROM e
 )

@@ -2,15 +2,20 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from clickweave.functions.jsonfields import product_status
 from clickweave.functions.numbers import half_up_ratio
+from clickweave.functions.times import parse_action_time
+from clickweave.operators.merge import MergeTable
 from clickweave.plans import categories as C
 from clickweave.plans import funnel as FN
 from clickweave.plans import products as P
 from clickweave.plans import sessions as S
 from clickweave.plans.actions import session_rows, typed_actions
 from clickweave.sources.tables import ACTION_SCHEMA
+from clickweave.sources.text import write_lines
 from clickweave.streaming import ads as AD
 from clickweave.streaming import logs as LG
 
@@ -244,3 +249,35 @@ def test_typed_load_writes_partitions_and_rejects(spark, sf0001, tmp_path):
     assert "action_date" in back.columns and back.count() == counts["kept"]
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert rejects.columns == raw.columns
+
+
+def test_long_digit_times_and_line_ends(spark):
+    rows = [("0000001709629502000",), ("1709629502000\n",), ("99999999999999999",), ("2024-03-05 9:05:02\n",)]
+    got = [r.t for r in spark.createDataFrame(rows, "v string").select(parse_action_time("v").alias("t")).collect()]
+    assert got[0] is not None and got[1:] == [None, None, None]
+
+
+def test_strict_json(spark):
+    rows = [('{"product_status":0}',), ("{'product_status':0}",), ('{"product_status":0} x',), ('{"product_status":0},{}',), ("",), (None,)]
+    got = [r.s for r in spark.createDataFrame(rows, "v string").select(product_status("v").alias("s")).collect()]
+    assert got == [0, None, None, None, None, None]
+
+
+def test_quoted_negative_click_count_is_unusable(spark):
+    rows = [(1, '{"uid":"u","click_count":-1}'), (2, '{"uid":"u","click_count":"-1"}'), (3, '{"uid":"u","click_count":"4"}')]
+    got = LG.parse_user_events(spark.createDataFrame(rows, "msg_offset long, value string")).orderBy("msg_offset").collect()
+    assert [r.click_count for r in got] == [-1, None, 4]
+
+
+def test_lines_keep_empty_fields(spark, tmp_path):
+    write_lines(spark.createDataFrame([(1, None, "c")], "a int, b string, c string"), str(tmp_path / "out"))
+    assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["1,,c"]
+
+
+def test_late_batch_after_snapshot_is_refused(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path / "t"), ["k"], ["n"], "add", schema="k string, n long")
+    for batch in (1, 3):
+        table.apply(spark.createDataFrame([(batch, "a", 1)], "batch_id long, k string, n long"))
+    table.compact(3)
+    with pytest.raises(ValueError, match="snapshot"):
+        table.apply(spark.createDataFrame([(2, "a", 100)], "batch_id long, k string, n long"))
