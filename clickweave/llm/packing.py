@@ -32,7 +32,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Blanks beyond ASCII.
 OTHER_BLANK = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 ODD_BLANK = bt.byte_class([*range(9, 14), *range(28, 33)])
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 #: Words whose ids are kept from block to block, at most.
 KNOWN_WORDS = 2_000_000
 
