@@ -32,6 +32,8 @@ PERCENT = 80
 #: N-grams in more than one of so many documents are put last, so at most this many times the mean set size are.
 COMMON_SHARE = 60_000
 BITMAP_BITS = 2048
+#: Texts whose list entries a task holds at a time.
+LISTED_TEXTS = 500
 FILTER_BITS = 1 << 26
 
 
@@ -93,8 +95,10 @@ def common_ngrams(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndarray]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = np.concatenate([*ngram_sets(batch["text"]), np.zeros(0, np.uint64)])
-            grams, n = np.unique(every, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1])], ["gram", "n"])
+            every.sort()
+            grams = np.unique(every[1:][every[1:] == every[:-1]])
+            n = np.searchsorted(every, grams, side="right") - np.searchsorted(every, grams)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     rows = docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(
         F.col("n") > max(4, n_docs // COMMON_SHARE)).toPandas()
@@ -114,9 +118,9 @@ def prefix_lists(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for texts in (b["text"].slice(at, LISTED_TEXTS) for b in batches for at in range(0, b.num_rows, LISTED_TEXTS)):
             parts: list[tuple[np.ndarray, ...]] = []
-            for grams in ngram_sets(batch["text"]):
+            for grams in ngram_sets(texts):
                 key = set_key(grams)
                 if len(grams) and key not in seen:
                     seen.add(key)
