@@ -35,6 +35,7 @@ from clickweave.streaming import ads as AD
 from clickweave.streaming import logs as LG
 
 START, END = "2024-03-01", "2024-03-30"
+ACTION_KEYS = ["action_id", "session_id", "action_time"]
 
 
 def _raw(spark, root):
@@ -79,12 +80,12 @@ def action_rank_in_session(spark: SparkSession, root: str) -> DataFrame:
 
 def action_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of the raw action rows."""
-    return bernoulli_sample(_raw(spark, root), fraction, seed)
+    return bernoulli_sample(_raw(spark, root), fraction, seed, ACTION_KEYS)
 
 
 def action_random_split(spark: SparkSession, root: str, weights: Sequence[float] = (0.7, 0.3), seed: int = 42):
     """Every action assigned to one of two parts at random by the given weights."""
-    return _raw(spark, root).select("action_id", "session_id", random_part(weights, seed).alias("part"))
+    return _raw(spark, root).select("action_id", "session_id", random_part(weights, seed, ACTION_KEYS).alias("part"))
 
 
 def daily_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
