@@ -55,8 +55,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows fan out into many generated rows (text into words and lines), so the work after
-# the scan, not the scan itself, dominates and is worth spreading when the scan is under-split.
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema.
 
