@@ -38,7 +38,7 @@ KNOWN_WORDS = 2_000_000
 
 
 class ByteBpe:
-    """Encodes with the vocabulary of a byte-level BPE ``tokenizer.json``; special tokens in a text are plain text.
+    """Encodes with the vocabulary of a byte-level BPE ``tokenizer.json``; an added token in a text gets its own id.
 
     The split always cuts before a blank that stands alone, so a word's ids
     never depend on its neighbours. Each different word of a block of texts is
@@ -50,9 +50,10 @@ class ByteBpe:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         odd = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(odd)}
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self.special = re.compile(b"|".join(re.escape(t.encode()) for t in special) or b"(?!)")
         ranks = {bytes(byte[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
         self.opens_word[[i for word, i in ranks.items() if word.startswith(b" ")]] = True
         self.forget()
@@ -77,7 +78,7 @@ class ByteBpe:
         return where
 
     def plain(self, text: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text.decode()), "<u4")
+        return np.array(self.encoding.encode(text.decode(), allowed_special="all"), "<u4")
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -90,6 +91,8 @@ class ByteBpe:
             wide[owners[ODD_BLANK[data[at - 1]] | ODD_BLANK[data[at + 1]]]] = True
             if OTHER_BLANK.search(data):
                 wide[:] = True
+            added = [m.start() for m in self.special.finditer(data)]
+            wide[np.searchsorted(block.starts, added, side="right") - 1] = True
             ends = np.append(at[1:], len(data))
             last = bounds[1:][np.diff(bounds) > 0] - 1
             ends[last] = block.ends[np.diff(bounds) > 0]
