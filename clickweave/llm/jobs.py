@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.context import fresh_dir
-from clickweave.llm import credentials, decontaminate, languages, packing, passages, personal, rules, similarity, toxicity, warc
+from clickweave.llm import (
+    credentials, decontaminate, languages, mixing, packing, passages, personal, rules, similarity, toxicity, warc,
+)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -94,3 +96,9 @@ def secrets_found(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, as counts and places."""
     docs = read(spark, root, "documents")
     return span_digests(credentials.find_secrets(docs, credentials.learn_tags(docs)), ["assign", "access", "hex"])
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mixture of all sources takes, and the target of its source."""
+    plan = mixing.mixing_plan(read(spark, root, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
