@@ -34,8 +34,8 @@ from clickweave.context import stored
 from clickweave.llm.mixing import word_count
 
 SLICE = 1024
-#: Counters of the sketch: rows, and counters a row. More of them prove more singletons in a larger corpus.
-ROWS, WIDTH = 3, 1 << 22
+#: Rows of the sketch, and counters a row, a power of two. More of them prove more singletons in a larger corpus.
+ROWS, COUNTERS = 3, 1 << 22
 BLOCK = 1 << 16
 #: A parent is joined apart from the others if it has more than one in so many of all children.
 HOT = 1000
@@ -91,21 +91,21 @@ def prefixes(conversations: DataFrame, conv_ids: DataFrame | None = None) -> Dat
     return rows.unionByName(heads.select("conv_id", "turns", *none, "below"))
 
 
-def slots(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+def slots(a: np.ndarray, b: np.ndarray, width: int) -> Iterator[np.ndarray]:
     for k in range(ROWS):
-        yield (a.view(np.uint64) + np.uint64(k) * b.view(np.uint64)) >> np.uint64(32) & np.uint64(WIDTH - 1)
+        yield (a.view(np.uint64) + np.uint64(k) * b.view(np.uint64)) >> np.uint64(32) & np.uint64(width - 1)
 
 
-def sketch_prefixes(paths: DataFrame) -> np.ndarray:
+def sketch_prefixes(paths: DataFrame, width: int) -> np.ndarray:
     """Count-min counters of all digests; they stop at 2, since only 1 and more than 1 matter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((ROWS, WIDTH), np.uint8)
+        seen = np.zeros((ROWS, width), np.uint8)
         for batch in batches:
-            for row, at in zip(seen, slots(batch["a"].to_numpy(), batch["b"].to_numpy())):
+            for row, at in zip(seen, slots(batch["a"].to_numpy(), batch["b"].to_numpy(), width)):
                 at, n = np.unique(at, return_counts=True)
                 row[at] = np.minimum(row[at] + n, 2)
-        for at in range(0, WIDTH, BLOCK):
+        for at in range(0, width, BLOCK):
             if (part := seen[:, at:at + BLOCK]).any():
                 yield block(at, part)
 
@@ -121,7 +121,7 @@ def sketch_prefixes(paths: DataFrame) -> np.ndarray:
         return pa.RecordBatch.from_arrays([pa.array([at]), pa.array([zlib.compress(part.tobytes(), 1)])], ["at", "counts"])
 
     schema = "at long, counts binary"
-    sketch = np.zeros((ROWS, WIDTH), np.uint8)
+    sketch = np.zeros((ROWS, width), np.uint8)
     for r in paths.where("depth > 0").select("a", "b").mapInArrow(count, schema).repartition("at").mapInArrow(add, schema).collect():
         sketch[:, r["at"]:r["at"] + BLOCK] = np.frombuffer(zlib.decompress(r["counts"]), np.uint8).reshape(ROWS, -1)
     return sketch
@@ -135,7 +135,7 @@ def screen(paths: DataFrame, sketch: np.ndarray) -> DataFrame:
         for batch in batches:
             depth = batch["depth"].to_numpy()
             for name, least, pair in (("single", 1, ("a", "b")), ("parent_single", 2, ("pa", "pb"))):
-                at = slots(*(batch[c].to_numpy() for c in pair))
+                at = slots(*(batch[c].to_numpy() for c in pair), shared.value.shape[1])
                 few = np.min([row[s] for row, s in zip(shared.value, at)], axis=0) == 1
                 batch = batch.append_column(name, pa.array(few & (depth >= least)))
             yield batch
@@ -185,7 +185,7 @@ def add_parents(children: DataFrame, nodes: DataFrame) -> DataFrame:
     return children.join(hot, ["pa", "pb"]).unionByName(rest)
 
 
-def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None, counters: int = COUNTERS) -> DataFrame:
     """One row per node, the root (depth 0) included.
 
     ``conv_id`` is the smallest conversation that starts with the node's turns,
@@ -194,10 +194,11 @@ def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) ->
     ``n_children`` the child nodes, ``n_leaves`` the childless nodes of the
     subtree, and ``saved_tokens`` the words that need no second pass when each
     node of the subtree is computed once. ``ends_sha256`` hashes the ids of the
-    conversations that end here. ``conv_ids`` may name conversations without turns.
+    conversations that end here. ``conv_ids`` may name conversations without turns,
+    and ``counters`` is the width of the sketch.
     """
     paths = stored(prefixes(conversations, conv_ids), "trie-paths")
-    rows = stored(screen(paths, sketch_prefixes(paths)), "trie-screened").withColumn("last", F.col("depth") == F.col("turns"))
+    rows = stored(screen(paths, sketch_prefixes(paths, counters)), "trie-screened").withColumn("last", F.col("depth") == F.col("turns"))
     single, maybe = rows.where("single"), rows.where("not single")
 
     nodes = stored(maybe.groupBy("a", "b").agg(
