@@ -202,7 +202,8 @@ def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None, cou
     single, maybe = rows.where("single"), rows.where("not single")
 
     nodes = stored(maybe.groupBy("a", "b").agg(
-        F.min("depth").alias("depth"), F.min("pa").alias("pa"), F.min("pb").alias("pb"), F.count("*").alias("n_convs"),
+        F.min("depth").alias("depth"), F.min("pa").alias("pa"), F.min("pb").alias("pb"), F.min("parent_single").alias("parent_single"),
+        F.count("*").alias("n_convs"),
         F.min(F.struct("conv_id", "below", "turns")).alias("own"), F.count_if("last").alias("n_ends"), F.sum("below").alias("said")), "trie-shared")
     # the topmost node that each conversation owns, and whether it owns a leaf
     owned = single.select("conv_id", "turns", "depth", "below", F.col("last").alias("leaf")).unionByName(
@@ -218,7 +219,7 @@ def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None, cou
     shared = nodes.join(subtrees, ["a", "b"]).join(end_hashes(maybe.where("last")), ["a", "b"], "left")
     no_end = F.sha2(F.lit(""), 256)
     shared = stored(shared.select(
-        "a", "b", "pa", "pb", "own.conv_id", "depth", "n_convs", "n_children", "n_leaves", (F.col("said") - F.col("once")).alias("saved_tokens"),
+        "a", "b", "pa", "pb", "parent_single", "own.conv_id", "depth", "n_convs", "n_children", "n_leaves", (F.col("said") - F.col("once")).alias("saved_tokens"),
         F.coalesce("ends_sha256", no_end).alias("ends_sha256")), "trie-nodes")
 
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
@@ -227,7 +228,8 @@ def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None, cou
         one.alias("n_leaves"), none.alias("saved_tokens"),
         F.when(F.col("last"), F.sha2(F.col("conv_id").cast("string"), 256)).otherwise(no_end).alias("ends_sha256"))
     out = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
-    tops = alone.where("not parent_single").drop("parent_single").unionByName(shared.where("depth > 0").drop("a", "b"))
     root = shared.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
-    return add_parents(tops, shared).select(out).unionByName(
-        alone.where("parent_single").withColumn("parent_conv_id", F.col("conv_id")).select(out)).unionByName(root.select(out))
+    rest = alone.unionByName(shared.where("depth > 0").drop("a", "b"))
+    # a parent of one conversation only has the same smallest member
+    own_parent = rest.where("parent_single").withColumn("parent_conv_id", F.col("conv_id"))
+    return add_parents(rest.where("not parent_single"), shared).select(out).unionByName(own_parent.select(out)).unionByName(root.select(out))
