@@ -17,6 +17,7 @@ from clickweave.operators.joins import cogroup, skew_split_join
 from clickweave.operators.sampling import bernoulli_sample, random_part
 from clickweave.plans import actions as A
 from clickweave.plans import categories as C
+from clickweave.plans import customers as CU
 from clickweave.plans import funnel as FN
 from clickweave.plans import keywords as KW
 from clickweave.plans import products as P
@@ -30,7 +31,7 @@ from clickweave.plans import population as POP
 from clickweave.plans import text as TX
 from clickweave.sources.sinks import TableSink
 from clickweave.sources.tables import read_stream_table
-from clickweave.sources.tables import read_table
+from clickweave.sources.tables import catalogued_table, read_table
 from clickweave.streaming import ads as AD
 from clickweave.streaming import logs as LG
 
@@ -244,6 +245,12 @@ def page_funnel(spark: SparkSession, root: str, flow: Sequence[int] = FN.DEFAULT
     return FN.page_funnel(spark, session_rows(spark, root, start_date, end_date), flow)
 
 
+def session_funnel_by_session(spark: SparkSession, root: str, flow: Sequence[int] = FN.DEFAULT_FLOW, start_date=START,
+                              end_date=END) -> DataFrame:
+    """Conversion of a page flow in sessions that take its steps in order, next to the event counts."""
+    return FN.session_funnel(session_rows(spark, root, start_date, end_date), flow)
+
+
 def area_product_clicks(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
     """Product clicks per area with the cities they came from."""
     return P.area_product_clicks(_raw(spark, root), read_table(spark, root, "city_info"), start_date, end_date)
@@ -276,6 +283,32 @@ def task_params(spark: SparkSession, root: str) -> DataFrame:
     return T.task_params(read_table(spark, root, "task"))
 
 
+# ---- customers ------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, root: str, k: int = 10, start_date=START, end_date=END) -> DataFrame:
+    """For each product, the k products most often paid for in the same session."""
+    return CU.bought_together(session_rows(spark, root, start_date, end_date), k)
+
+
+def ad_payment_attribution(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Clicks of each ad and the payments that followed a click on it."""
+    clicks = AD.parse_clicks(read_table(spark, root, "ad_click_log"))
+    return CU.payment_attribution(clicks, CU.payments(A.typed_actions(_raw(spark, root))), days)
+
+
+def cookie_visits(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each cookie in the visit log, split by inactivity."""
+    return CU.cookie_visits(read_table(spark, root, "visit_log"), gap_minutes)
+
+
+def user_retention_cohorts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """How many new users of each date came back on each later day.
+
+    ``table`` names the action table in the catalog; without it the stored table is entered there first.
+    """
+    return CU.retention_cohorts(A.typed_actions(spark.table(table or catalogued_table(spark, root, "user_visit_action"))))
+
+
 # ---- ad clicks ------------------------------------------------------------
 
 def _clicks(spark, root, batch_seconds=5):

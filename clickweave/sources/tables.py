@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ACTION_SCHEMA = (
     "action_id bigint, date string, user_id bigint, session_id string, page_id bigint, action_time string, "
@@ -66,6 +68,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def catalogued_table(spark: SparkSession, root: str, name: str) -> str:
+    """Enter a stored table in the catalog, where it stays at its place, and return its name there.
+
+    The name ends in a hash of the place, so tables of other places keep theirs.
+    """
+    path = table_path(root, name)
+    entry = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    if not spark.catalog.tableExists(entry):
+        spark.catalog.createTable(entry, path, "parquet", StructType.fromDDL(SCHEMAS[name]))
+    return entry
+
+
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed topic table as a stream (a file source standing in for Kafka)."""
     reader = spark.readStream.schema(SCHEMAS[name])
