@@ -25,15 +25,14 @@ from clickweave.plans import sessions as S
 from clickweave.plans import task_runs
 from clickweave.plans import tasks as T
 from clickweave.context import fresh_dir
-from clickweave.operators.merge import BATCH, MergeTable
 from clickweave.plans import ml as ML
 from clickweave.plans import population as POP
 from clickweave.plans import text as TX
 from clickweave.sources.sinks import TableSink
-from clickweave.sources.tables import read_stream_table
-from clickweave.sources.tables import catalogued_table, read_table
+from clickweave.sources.tables import catalogued_table, read_stream_table, read_table
 from clickweave.streaming import ads as AD
 from clickweave.streaming import logs as LG
+from clickweave.streaming.runner import write_aggregate, write_outputs
 
 START, END = "2024-03-01", "2024-03-30"
 ACTION_KEYS = ["action_id", "session_id", "action_time"]
@@ -315,9 +314,10 @@ def _clicks(spark, root, batch_seconds=5):
     return AD.with_batches(AD.parse_clicks(read_table(spark, root, "ad_click_log")), batch_seconds)
 
 
-def ad_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Typed ad clicks from well-formed click messages."""
-    return AD.parse_clicks(read_table(spark, root, "ad_click_log")).drop("msg_ts")
+def ad_parse(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Typed ad clicks from well-formed click messages; other messages are written apart."""
+    outputs = {"clicks": lambda messages: AD.parse_clicks(messages).drop("msg_ts"), "rejects": AD.rejected_clicks}
+    return write_outputs(read_stream_table(spark, root, "ad_click_log"), outputs, store)["clicks"].rows()
 
 
 def ad_blacklist_filter(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
@@ -357,109 +357,123 @@ def province_prefix_lookup(spark: SparkSession, root: str, entries=AD.PROVINCE_P
 
 
 def ad_realtime_stats(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5,
-                      store: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Run the live ad job over the click topic (all available input) and return its ``ad_stat`` table."""
+                      store: str | None = None, delay_seconds: int | None = None) -> DataFrame:
+    """Run the live ad job over the click topic (all available input) and return its running totals."""
     store = store or fresh_dir(spark, "ad-store")
-    checkpoint = checkpoint or f"{store}/_checkpoint"
-    job = AD.AdClickJob(spark, store, threshold, batch_seconds)
-    job.run(read_stream_table(spark, root, "ad_click_log"), checkpoint)
-    return job.stats.current()
+    job = AD.AdClickJob(spark, store, threshold, batch_seconds, delay_seconds=delay_seconds)
+    job.run(read_stream_table(spark, root, "ad_click_log"), f"{store}/_checkpoint")
+    return job.running_stats()
 
 
-def ad_count_replay_merge(spark: SparkSession, root: str, batch_seconds: int = 5, deliveries: int = 2,
-                          store: str | None = None) -> DataFrame:
-    """Per-batch count deltas, each delivered ``deliveries`` times, merged once into a stored total."""
-    keys = ["click_date", "province", "city", "ad_id"]
-    deltas = _clicks(spark, root, batch_seconds).groupBy(F.col("batch").alias(BATCH), *keys).agg(
-        F.count(F.lit(1)).alias("clicks"))
-    delivered = deltas.crossJoin(spark.range(deliveries).select(F.col("id").alias("_copy"))).drop("_copy")
-    table = MergeTable(spark, store or fresh_dir(spark, "ad-merge"), keys, ["clicks"], "add",
-                       schema="click_date date, province string, city string, ad_id bigint, clicks bigint")
-    table.apply(delivered)
-    return table.current().select(*keys, F.col("clicks").cast("bigint"))
+def ad_realtime_stats_watermarked(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5,
+                                  delay_seconds: int = 3600, store: str | None = None) -> DataFrame:
+    """The live ad job with late clicks set aside, so that what it has to remember stays bounded."""
+    return ad_realtime_stats(spark, root, threshold, batch_seconds, store, delay_seconds)
 
 
 # ---- logs and message streams ---------------------------------------------
+# Each job reads its topic as a stream and writes its tables under ``store``;
+# running it again with the same one goes on where it stopped.
 
 def _topic(spark, root, name):
     return read_table(spark, root, name)
 
 
-def visit_log_stream(spark: SparkSession, root: str, cookie_index: int = 4) -> DataFrame:
-    """Day, time, IP and cookie of each well-formed visit-log line."""
-    return LG.parse_visits(_topic(spark, root, "visit_log"), cookie_index)
+def _visit_job(spark, root, cookie_index, store):
+    store = store or fresh_dir(spark, "visits")
+    job = LG.VisitLogJob(spark, store, cookie_index)
+    job.run(read_stream_table(spark, root, "visit_log"), f"{store}/_checkpoint")
+    return job
 
 
-def stream_pv_uv(spark: SparkSession, root: str, cookie_index: int = 4) -> DataFrame:
+def visit_log_stream(spark: SparkSession, root: str, cookie_index: int = 4, store: str | None = None) -> DataFrame:
+    """Archive day, time, IP and cookie of each well-formed visit-log line; rejects and counts per minute go beside it."""
+    return _visit_job(spark, root, cookie_index, store).archive.rows()
+
+
+def stream_pv_uv(spark: SparkSession, root: str, cookie_index: int = 4, store: str | None = None) -> DataFrame:
     """Page views and exact distinct IPs and cookies per minute of the visit log."""
-    return LG.pv_uv_per_minute(visit_log_stream(spark, root, cookie_index))
+    return _visit_job(spark, root, cookie_index, store).counts()
 
 
 def approx_daily_uv(spark: SparkSession, root: str) -> DataFrame:
     """Exact page views and estimated distinct IPs and cookies per day."""
-    return LG.approx_daily_uv(visit_log_stream(spark, root))
+    return LG.approx_daily_uv(LG.parse_visits(_topic(spark, root, "visit_log")))
 
 
-def user_click_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Reported clicks per user and minute from the user-event stream."""
-    return LG.user_clicks_per_minute(_topic(spark, root, "user_events"))
+def user_click_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Reported clicks per user and minute from the user-event stream; unusable records are written apart."""
+    store = store or fresh_dir(spark, "user-clicks")
+    events = read_stream_table(spark, root, "user_events")
+    write_outputs(events, {"rejects": LG.rejected_user_events}, f"{store}/records")
+    return write_aggregate(LG.user_clicks_per_minute(events), f"{store}/clicks").latest("window_start", "uid")
 
 
 def user_click_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each user's running total of reported clicks."""
-    return LG.user_click_totals(_topic(spark, root, "user_events"))
+    return write_aggregate(LG.user_click_totals(read_stream_table(spark, root, "user_events"))).latest("uid")
 
 
 def stream_os_counts(spark: SparkSession, root: str) -> DataFrame:
     """User events per operating system and minute."""
-    return LG.os_counts_per_minute(_topic(spark, root, "user_events"))
+    return write_aggregate(LG.os_counts_per_minute(read_stream_table(spark, root, "user_events"))).latest("window_start", "os_type")
 
 
-def access_log_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Fields of the access-log lines that match the fifteen-field layout."""
-    return LG.parse_access_log(_topic(spark, root, "access_log"))
+def access_log_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fields of the access-log lines that match the fifteen-field layout; dropped lines are counted per batch."""
+    return LG.archive_access_log(read_stream_table(spark, root, "access_log"), store or fresh_dir(spark, "access-log"))[0]
 
 
 def access_log_resume(spark: SparkSession, root: str, max_records: int = 1000, store: str | None = None) -> DataFrame:
-    """Parse the access log in capped, resumable batches and return every written row."""
+    """Parse the access log in batches of at most ``max_records`` records and return every written row."""
     store = store or fresh_dir(spark, "access-resume")
-    out = MergeTable(spark, f"{store}/nginx_log", ["msg_offset"],
-                     ["domain", "ip", "time", "request", "borrow_type", "platform"], "replace",
-                     schema="msg_offset bigint, domain string, ip string, time string, request string, "
-                            "borrow_type string, platform string")
-    reader = LG.CappedTopicReader(spark, _topic(spark, root, "access_log"), store, max_records)
-    reader.run(LG.parse_access_log, out)
-    return out.current()
+    capped = LG.land_in_capped_files(read_stream_table(spark, root, "access_log"), store, max_records)
+    return LG.archive_access_log(capped, store)[0]
 
 
-def item_log_stream(spark: SparkSession, root: str, host: str = LG.DEFAULT_ITEM_HOST) -> DataFrame:
-    """Item views classified by kind, with the item id."""
-    return LG.classify_items(_topic(spark, root, "item_log"), host)
+def item_log_stream(spark: SparkSession, root: str, host: str = LG.DEFAULT_ITEM_HOST, store: str | None = None) -> DataFrame:
+    """Item views classified by kind, with the item id; rejected lines are written apart."""
+    outputs = {"items": lambda lines: LG.classify_items(lines, host), "rejects": LG.rejected_items}
+    return write_outputs(read_stream_table(spark, root, "item_log"), outputs, store)["items"].rows()
 
 
-def web_message_fan_out(spark: SparkSession, root: str) -> DataFrame:
-    """One keyed record per non-null field of each web message."""
-    return LG.fan_out_messages(_topic(spark, root, "web_messages"))
+def web_message_fan_out(spark: SparkSession, root: str, store: str | None = None, servers: str | None = None) -> DataFrame | None:
+    """One keyed record per non-null field of each web message, published to the message's topic."""
+    records = LG.fan_out_messages(read_stream_table(spark, root, "web_messages"))
+    return LG.publish(records, store or fresh_dir(spark, "web-topics"), servers)
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Words per five-second window of arrival time."""
-    return LG.words_per_window(_topic(spark, root, "word_feed"), 5)
+    return write_aggregate(LG.words_per_window(read_stream_table(spark, root, "word_feed"), 5)).latest("window_start", "word")
 
 
 def stream_sliding_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Words per twenty-second window starting every ten seconds."""
-    return LG.words_per_sliding_window(_topic(spark, root, "word_feed"), 20, 10)
+    words = LG.words_per_sliding_window(read_stream_table(spark, root, "word_feed"), 20, 10)
+    return write_aggregate(words).latest("window_start", "word")
+
+
+def word_ingest_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The first two words of each word-feed line as a name and a count text; shorter lines are written apart."""
+    outputs = {"words": LG.ingest_words, "rejects": LG.rejected_ingest}
+    return write_outputs(read_stream_table(spark, root, "word_feed"), outputs, store)["words"].rows()
 
 
-def word_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The first two words of each word-feed line as a name and a count text."""
-    return LG.ingest_words(_topic(spark, root, "word_feed"))
+def topic_square_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Squares of the integer messages of the word feed, published to a topic; other messages are written apart."""
+    store = store or fresh_dir(spark, "squares")
+    feed = read_stream_table(spark, root, "word_feed")
+    write_outputs(feed, {"rejects": LG.rejected_integers}, f"{store}/records")
+    squares = LG.square_integers(feed).select("msg_offset", "squared", F.lit("squares").alias("topic"), F.lit(None).cast("string").alias("key"),
+                                              F.col("squared").alias("value"))
+    return LG.publish(squares, f"{store}/published").select("msg_offset", "squared")
 
 
-def topic_square_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Squares of the integer messages of the word feed."""
-    return LG.square_integers(_topic(spark, root, "word_feed"))
+def log_topics_archive(spark: SparkSession, root: str, store: str | None = None, servers: str | None = None) -> DataFrame:
+    """Every record of the six log topics in one raw archive by topic and arrival date."""
+    topics = {name: read_stream_table(spark, root, name, servers=servers) for name in LG.LOG_TOPICS}
+    return LG.archive_topics(topics, store or fresh_dir(spark, "log-archive"))
 
 
 # ---- text corpus -----------------------------------------------------------

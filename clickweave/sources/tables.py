@@ -80,14 +80,20 @@ def catalogued_table(spark: SparkSession, root: str, name: str) -> str:
     return entry
 
 
-def read_stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed topic table as a stream (a file source standing in for Kafka)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(root, name)
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        # A table stored as one file: watch its folder, admitting only that file name.
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(path)
+def read_stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000, servers: str | None = None,
+                      max_records: int | None = None) -> DataFrame:
+    """A topic as a stream: from the broker at ``servers``, or else from its landed table.
+
+    Without saved progress both start at the earliest record. A broker's batches
+    hold at most ``max_records`` records, those of a table ``files_per_batch`` files.
+    """
+    if servers:
+        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", name).option(
+            "startingOffsets", "earliest")
+        if max_records:
+            reader = reader.option("maxOffsetsPerTrigger", max_records)
+        return reader.load().selectExpr("offset AS msg_offset", "timestamp AS msg_ts", "CAST(value AS STRING) AS value")
+    # the pattern also fits the part files of a table that is a folder
+    folder, file = root.rstrip("/"), f"{name}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{file[:-1]}[{file[-1]}]")

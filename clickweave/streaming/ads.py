@@ -11,8 +11,8 @@ Two forms compute the same tables:
   in closed form from per-batch counts and a running sum, for backfills and
   for checking the live job;
 * :class:`AdClickJob` runs the same logic incrementally inside one
-  ``foreachBatch`` over a stream, keeping its stores in replay-safe merge
-  tables so a re-run batch or a restart changes nothing.
+  ``foreachBatch`` over a stream; each micro-batch writes its own part of every
+  table, so a re-run batch or a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.times import millis_timestamp
 from clickweave.operators.joins import prefix_lookup
-from clickweave.operators.merge import BATCH, MergeTable
 from clickweave.operators.ranking import top_n_per_group
 from clickweave.streaming.runner import run_foreach_batch
+from clickweave.streaming.tables import BatchTable
 
 ORIGIN = "2024-03-01 00:00:00"
 INTEGER = r"^-?[0-9]+\z"
@@ -159,89 +159,76 @@ def province_lookup(parsed: DataFrame, entries=PROVINCE_PREFIXES) -> DataFrame:
 class AdClickJob:
     """The ad job as one ``foreachBatch`` over a stream of raw messages.
 
-    Stores (replay-safe merge tables under ``store``): ``quarantine``,
-    ``ad_user_click_count`` (add), ``ad_blacklist`` (replace),
-    ``ad_stat`` (replace), ``ad_province_top3`` (replace groups) and
-    ``ad_click_trend`` (replace). Every store read inside a batch sees only
-    earlier batches, so running a batch again reproduces the same changes,
-    and the merge tables ignore a batch they already hold.
+    Tables under ``store``, one folder per micro-batch: ``quarantine`` and
+    ``late_clicks``, the counts added to ``ad_user_click_count``, ``ad_stat`` and
+    ``ad_click_trend``, the new bans of ``ad_blacklist``, and the rankings of the
+    provinces that a batch touched in ``ad_province_top3``. What a batch reads is
+    only what earlier ones wrote, so running it again gives the same rows.
+
+    With ``delay_seconds``, a click more than that before the latest one of all
+    earlier batches is late: it goes to ``late_clicks`` and counts nowhere. Dates
+    that lie wholly before that mark never change again, and their counts are no
+    longer read. Without it, late clicks count on their own date for ever.
     """
 
     def __init__(self, spark: SparkSession, store: str, threshold: int = 100, batch_seconds: int = 5,
-                 origin: str = ORIGIN, k: int = 3, compact_every: int = 100):
-        self.spark = spark
-        self.store = store.rstrip("/")
-        self.threshold = threshold
-        self.batch_seconds = batch_seconds
-        self.origin = origin
-        self.k = k
-        self.compact_every = compact_every
-        self.quarantine = MergeTable(spark, f"{self.store}/quarantine", ["msg_offset"], ["value"], "replace",
-                                     schema="msg_offset bigint, value string")
-        self.user_counts = MergeTable(spark, f"{self.store}/ad_user_click_count", ["click_date", "user_id", "ad_id"],
-                                      ["clicks"], "add", schema="click_date date, user_id bigint, ad_id bigint, clicks bigint")
-        self.bans = MergeTable(spark, f"{self.store}/ad_blacklist", ["user_id"], ["ban_batch"], "replace",
-                               schema="user_id bigint, ban_batch bigint")
-        self.stats = MergeTable(spark, f"{self.store}/ad_stat", ["click_date", "province", "city", "ad_id"], ["clicks"],
-                                "replace", schema="click_date date, province string, city string, ad_id bigint, clicks bigint")
-        self.top = MergeTable(spark, f"{self.store}/ad_province_top3", ["click_date", "province", "ad_id"],
-                              ["clicks", "rank"], "replace_groups", ["click_date", "province"],
-                              schema="click_date date, province string, ad_id bigint, clicks bigint, rank int")
-        self.trend = MergeTable(spark, f"{self.store}/ad_click_trend", ["click_date", "hour", "minute", "ad_id"],
-                                ["clicks"], "replace",
-                                schema="click_date date, hour int, minute int, ad_id bigint, clicks bigint")
+                 origin: str = ORIGIN, k: int = 3, delay_seconds: int | None = None):
+        self.threshold, self.batch_seconds, self.origin, self.k, self.delay = threshold, batch_seconds, origin, k, delay_seconds
+
+        def table(name: str, schema: str) -> BatchTable:
+            return BatchTable(spark, f"{store.rstrip('/')}/{name}", schema)
+
+        self.quarantine = table("quarantine", "msg_offset bigint, value string")
+        self.late = table("late_clicks", "msg_offset bigint, click_ts timestamp, click_date date, province string, city string, user_id bigint, ad_id bigint")
+        self.marks = table("latest_clicks", "batch bigint, latest timestamp")
+        self.user_counts = table("ad_user_click_count", "click_date date, user_id bigint, ad_id bigint, clicks bigint")
+        self.bans = table("ad_blacklist", "user_id bigint, ban_batch bigint")
+        self.stats = table("ad_stat", "click_date date, province string, city string, ad_id bigint, clicks bigint")
+        self.top = table("ad_province_top3", "click_date date, province string, ad_id bigint, clicks bigint, rank int")
+        self.trend = table("ad_click_trend", "click_date date, hour int, minute int, ad_id bigint, clicks bigint")
 
     def process(self, messages: DataFrame, epoch: int) -> None:
         """Handle one micro-batch (may be called again with the same ``epoch``)."""
-        epoch = int(epoch)
-        msgs = messages.persist()
+        parsed = with_batches(parse_clicks(messages), self.batch_seconds, self.origin).persist()
+        cached = [parsed]
         try:
-            self._process(msgs, epoch)
+            self.quarantine.write(rejected_clicks(messages), epoch)
+            clicks = parsed if self.delay is None else self._in_time(parsed, epoch)
+            earlier_bans = self.bans.rows(before=epoch)
+            candidates = _keep_unbanned(clicks, earlier_bans).persist()
+            cached.append(candidates)
+            dates = candidates.agg(F.min("click_date"), F.max("click_date")).first()
+            open_dates = F.col("click_date").between(*dates)
+            # a user already banned can't be banned again
+            counts = _per_batch_counts(candidates.join(earlier_bans, "user_id", "left_anti"))
+            prior = self.user_counts.read(before=epoch).where(open_dates).groupBy("click_date", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks"))
+            self.bans.write(first_crossings(counts, self.threshold, prior), epoch)
+            kept = _keep_unbanned(candidates, self.bans.read().where(F.col("epoch") == epoch)).persist()
+            cached.append(kept)
+            self.user_counts.write(user_daily_counts(kept), epoch)
+            self.stats.write(running_stats(kept), epoch)
+            self.trend.write(click_trend(clicks), epoch)
+            touched = kept.select("click_date", "province").distinct()
+            totals = self.stats.read(before=epoch + 1).where(open_dates).join(touched, ["click_date", "province"], "left_semi")
+            self.top.write(province_top(totals, self.k), epoch)
         finally:
-            msgs.unpersist()
-        if self.compact_every and (epoch + 1) % self.compact_every == 0:
-            for table in (self.user_counts, self.bans, self.stats, self.top, self.trend):
-                table.compact(epoch)
-
-    def _tag(self, df: DataFrame, epoch: int) -> DataFrame:
-        return df.withColumn(BATCH, F.lit(epoch).cast("bigint"))
-
-    def _process(self, msgs: DataFrame, epoch: int) -> None:
-        self.quarantine.apply(self._tag(rejected_clicks(msgs), epoch), [epoch], unique=True)
-        parsed = with_batches(parse_clicks(msgs), self.batch_seconds, self.origin).persist()
-        earlier_bans = self.bans.current(before=epoch).persist()
-        new_bans = None
-        try:
-            candidates = _keep_unbanned(parsed, earlier_bans)
-            fresh = candidates.join(earlier_bans.select("user_id"), "user_id", "left_anti")
-            per_batch = _per_batch_counts(fresh)
-            prior = self.user_counts.current(before=epoch, only_keys=per_batch)
-            new_bans = first_crossings(per_batch, self.threshold, prior).persist()
-            kept = _keep_unbanned(candidates, new_bans).persist()
-            try:
-                self.bans.apply(self._tag(new_bans, epoch), [epoch], unique=True)
-                self.user_counts.apply(self._tag(user_daily_counts(kept), epoch), [epoch], unique=True)
-                delta = running_stats(kept)
-                self.stats.apply(self._tag(self._plus(self.stats, delta, epoch), epoch), [epoch], unique=True)
-                touched = delta.select("click_date", "province").distinct()
-                totals = self.stats.current(before=epoch + 1).join(touched, ["click_date", "province"], "left_semi")
-                self.top.apply(self._tag(province_top(totals, self.k), epoch), [epoch], unique=True)
-                self.trend.apply(self._tag(self._plus(self.trend, click_trend(parsed), epoch), epoch), [epoch], unique=True)
-            finally:
-                kept.unpersist()
-        finally:
-            parsed.unpersist()
-            earlier_bans.unpersist()
-            if new_bans is not None:
-                new_bans.unpersist()
-
-    @staticmethod
-    def _plus(table: MergeTable, delta: DataFrame, epoch: int) -> DataFrame:
-        """New totals for the keys in ``delta``: stored total before this batch plus the delta."""
-        prior = table.current(before=epoch, only_keys=delta).withColumnRenamed("clicks", "_prior")
-        return delta.join(prior, table.keys, "left").select(
-            *table.keys, (F.col("clicks") + F.coalesce(F.col("_prior"), F.lit(0))).cast("bigint").alias("clicks"))
+            for df in cached:
+                df.unpersist()
+
+    def _in_time(self, parsed: DataFrame, epoch: int) -> DataFrame:
+        """The clicks that are not late; the others are written apart."""
+        self.marks.write(parsed.groupBy("batch").agg(F.max("click_ts").alias("latest")), epoch)
+        known = self.marks.rows(before=epoch + 1).groupBy("batch").agg(F.max("latest").alias("latest"))  # a row per batch
+        earlier = Window.partitionBy(F.lit(0)).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+        mark = known.select("batch", (F.max("latest").over(earlier) - F.make_interval(secs=F.lit(self.delay))).alias("mark"))
+        marked = parsed.join(mark, "batch")
+        late = F.coalesce(F.col("click_ts") < F.col("mark"), F.lit(False))
+        self.late.write(marked.where(late), epoch)
+        return marked.where(~late).drop("mark")
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        return run_foreach_batch(stream.select("msg_offset", "msg_ts", "value"), self.process, checkpoint,
-                                 available_now)
+        return run_foreach_batch(stream.select("msg_offset", "msg_ts", "value"), self.process, checkpoint, available_now)
+
+    def running_stats(self) -> DataFrame:
+        """Current clicks per date, province, city and ad."""
+        return self.stats.totals("clicks")

@@ -2,13 +2,14 @@
 
 Every transform here is a plain DataFrame function, so the same code runs
 on a streaming DataFrame (``readStream``) and on a stored table (batch
-backfill). The ``*_job`` functions wire a transform to a stream with a
-checkpoint and its sinks.
+backfill). The functions that take a ``store`` run a stream with a checkpoint and
+write its tables there.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from clickweave.functions.text import space_tokens
 from clickweave.functions.jsonfields import strict_json
 from clickweave.functions.times import epoch_millis, parse_iso_seconds
-from clickweave.operators.merge import BATCH, MergeTable
-from clickweave.streaming.runner import run_foreach_batch
+from clickweave.streaming.runner import observed_counts, run_foreach_batch, run_to_files
+from clickweave.streaming.tables import BatchTable
 
+LOG_TOPICS = ["ad_click_log", "visit_log", "access_log", "item_log", "user_events", "word_feed"]
 VISIT_SEPARATOR = r"\|~\|"
 
 # Layout of an access-log line: fifteen fields, groups 1 to 15 (greedy).
@@ -79,63 +81,35 @@ def approx_daily_uv(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 class VisitLogJob:
-    """Archive parsed visits, quarantine bad lines and keep per-minute PV/UV.
+    """Archive parsed visits, keep bad lines apart, and count views and visitors per minute.
 
-    Distinct counts cannot be added across micro-batches, so the job keeps
-    the distinct (window, ip) and (window, cookie) keys in merge tables and
-    recounts only the windows a batch touched. Late lines update their own
-    window; the result does not depend on where batches are cut.
+    Distinct counts can't be added up over micro-batches, so a batch counts the
+    minutes it touched anew from the archive, where Parquet skips files of other
+    times. Late lines update their own minute, whatever the batch cut.
     """
 
-    def __init__(self, spark: SparkSession, store: str, cookie_index: int = 4, compact_every: int = 100):
-        self.spark, self.store, self.cookie_index = spark, store.rstrip("/"), cookie_index
-        self.compact_every = compact_every
-        self.archive = MergeTable(spark, f"{self.store}/user_logger", ["msg_offset"], ["day", "event_ts", "ip", "cookie"],
-                                  "replace", schema="msg_offset bigint, day string, event_ts timestamp, ip string, cookie string")
-        self.rejects = MergeTable(spark, f"{self.store}/rejects", ["msg_offset"], ["value"], "replace",
-                                  schema="msg_offset bigint, value string")
-        self.pv = MergeTable(spark, f"{self.store}/pv", ["window_start"], ["pv"], "add",
-                             schema="window_start timestamp, pv bigint")
-        self.ips = MergeTable(spark, f"{self.store}/ips", ["window_start", "ip"], ["seen"], "replace",
-                              schema="window_start timestamp, ip string, seen boolean")
-        self.cookies = MergeTable(spark, f"{self.store}/cookies", ["window_start", "cookie"], ["seen"], "replace",
-                                  schema="window_start timestamp, cookie string, seen boolean")
-        self.datalog = MergeTable(spark, f"{self.store}/datalog", ["window_start"], ["day", "pv", "ip_count", "cookie_count"],
-                                  "replace", schema="window_start timestamp, day string, pv bigint, ip_count bigint, cookie_count bigint")
+    def __init__(self, spark: SparkSession, store: str, cookie_index: int = 4):
+        self.cookie_index = cookie_index
+        self.archive = BatchTable(spark, f"{store}/user_logger", "msg_offset bigint, day string, event_ts timestamp, ip string, cookie string")
+        self.rejects = BatchTable(spark, f"{store}/rejects", "msg_offset bigint, value string")
+        self.datalog = BatchTable(spark, f"{store}/datalog", "window_start timestamp, day string, pv bigint, ip_count bigint, cookie_count bigint")
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        epoch = int(epoch)
-        tag = F.lit(epoch).cast("bigint")
-        lines = lines.persist()
-        try:
-            visits = parse_visits(lines, self.cookie_index).withColumn(
-                "window_start", F.window("event_ts", "60 seconds").start).persist()
-            self.rejects.apply(rejected_visits(lines, self.cookie_index).withColumn(BATCH, tag), [epoch], unique=True)
-            self.archive.apply(visits.drop("window_start").withColumn(BATCH, tag), [epoch], unique=True)
-            self.pv.apply(visits.groupBy("window_start").agg(F.count(F.lit(1)).alias("pv")).withColumn(BATCH, tag), [epoch], unique=True)
-            self.ips.apply(visits.select("window_start", "ip", F.lit(True).alias("seen")).distinct().withColumn(BATCH, tag), [epoch], unique=True)
-            self.cookies.apply(visits.select("window_start", "cookie", F.lit(True).alias("seen")).distinct()
-                               .withColumn(BATCH, tag), [epoch], unique=True)
-            touched = visits.select("window_start").distinct()
-            upto = epoch + 1
-            pv = self.pv.current(upto, touched)
-            ipc = self.ips.current(upto, touched).groupBy("window_start").agg(F.count(F.lit(1)).alias("ip_count"))
-            cc = self.cookies.current(upto, touched).groupBy("window_start").agg(F.count(F.lit(1)).alias("cookie_count"))
-            counts = pv.join(ipc, "window_start", "left").join(cc, "window_start", "left").select(
-                "window_start", F.date_format("window_start", "yyyy-MM-dd").alias("day"), F.col("pv").cast("bigint"),
-                F.coalesce("ip_count", F.lit(0)).cast("bigint").alias("ip_count"),
-                F.coalesce("cookie_count", F.lit(0)).cast("bigint").alias("cookie_count"))
-            self.datalog.apply(counts.withColumn(BATCH, tag), [epoch], unique=True)
-            visits.unpersist()
-        finally:
-            lines.unpersist()
-        if self.compact_every and (epoch + 1) % self.compact_every == 0:
-            for table in (self.pv, self.ips, self.cookies, self.datalog):
-                table.compact(epoch)
+        self.rejects.write(rejected_visits(lines, self.cookie_index), epoch)
+        self.archive.write(parse_visits(lines, self.cookie_index), epoch)
+        minute = F.date_trunc("minute", "event_ts").alias("_minute")
+        touched = self.archive.read().where(F.col("epoch") == epoch).select(minute).distinct()
+        first, last = touched.agg(F.min("_minute"), F.max("_minute")).first()
+        near = self.archive.rows(before=epoch + 1).where(F.col("event_ts").between(F.lit(first), F.lit(last) + F.expr("INTERVAL 1 MINUTE")))
+        self.datalog.write(pv_uv_per_minute(near.withColumn("_minute", minute).join(touched, "_minute", "left_semi")), epoch)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_foreach_batch(stream.select("msg_offset", "msg_ts", "value"), self.process, checkpoint)
 
+    def counts(self) -> DataFrame:
+        """Current views, IPs and cookies of each minute."""
+        return self.datalog.latest("window_start")
+
 
 # ---- user events ------------------------------------------------------------
 
@@ -196,103 +170,48 @@ def os_counts_per_minute(events: DataFrame, watermark: str | None = None) -> Dat
     return agg.select(F.col("w.start").alias("window_start"), "os_type", "events")
 
 
-def stateful_aggregate_job(aggregated: DataFrame, keys: list[str], values: list[str], store: str, checkpoint: str,
-                           schema: str) -> MergeTable:
-    """Run a streaming aggregate in update mode and keep its latest rows in a merge table.
-
-    Spark's state store holds the running aggregates; each micro-batch's
-    updated rows replace the stored ones, so the table ends equal to the
-    aggregate over all input whatever the batch cut.
-    """
-    spark = aggregated.sparkSession
-    table = MergeTable(spark, store, keys, values, "replace", schema=schema)
-
-    def process(df: DataFrame, epoch: int) -> None:
-        table.apply(df.withColumn(BATCH, F.lit(int(epoch)).cast("bigint")), [int(epoch)], unique=True)
-
-    q = (aggregated.writeStream.outputMode("update").foreachBatch(process)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return table
-
-
 # ---- access log ---------------------------------------------------------------
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Domain, IP, time, request, borrow type and platform of lines matching the 15-field layout."""
-    v = F.col("value")
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(v, ACCESS_LOG_PATTERN, i)
+    """Domain, IP, time, request, borrow type and platform of lines matching the 15-field layout.
 
-    ok = lines.where(F.coalesce(v.rlike(ACCESS_LOG_PATTERN), F.lit(False)))
-    return ok.select(
-        "msg_offset", g(1).alias("domain"), g(2).alias("ip"), F.substring(g(5), 2, 21).alias("time"),
-        F.regexp_replace(g(6), '"', "").alias("request"), F.substring(g(11), 2, 12).alias("borrow_type"),
-        F.substring(F.concat(g(11), g(2)), 15, 29).alias("platform"),
+    One pass of the pattern gives all groups, each after a line feed: no group
+    can hold one, and a line that matches never starts with one.
+    """
+    groups = F.regexp_replace("value", ACCESS_LOG_PATTERN, "\n$1\n$2\n$5\n$6\n$11")
+    matched = lines.select("msg_offset", F.explode(F.filter(F.array(groups), lambda g: g != F.col("value"))).alias("_g"))
+    g = F.split("_g", "\n", -1)
+    return matched.select(
+        "msg_offset", g[1].alias("domain"), g[2].alias("ip"), F.substring(g[3], 2, 21).alias("time"),
+        F.regexp_replace(g[4], '"', "").alias("request"), F.substring(g[5], 2, 12).alias("borrow_type"),
+        F.substring(F.concat(g[5], g[2]), 15, 29).alias("platform"),
     )
 
 
-def dropped_access_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~F.coalesce(F.col("value").rlike(ACCESS_LOG_PATTERN), F.lit(False)))
+def dropped_access_line() -> Column:
+    return ~F.coalesce(F.col("value").rlike(ACCESS_LOG_PATTERN), F.lit(False))
 
 
-class CappedTopicReader:
-    """Consume a landed topic table in offset ranges of at most ``max_records`` offsets, resumably.
+def archive_access_log(stream: DataFrame, store: str) -> tuple[DataFrame, list[tuple]]:
+    """Append the parsed lines of a stream to ``nginx_log``; returns that table and the lines read and dropped in each batch.
 
-    Offsets are unique, so a range of ``max_records`` offsets never holds more
-    than ``max_records`` records (the rule Kafka's ``maxOffsetsPerTrigger``
-    follows). Each batch is a range filter on ``msg_offset``, which reaches
-    the Parquet scan and prunes row groups, so a batch costs its own size and
-    never a sort of the backlog. Progress (the range end of each written
-    batch) is committed to a merge table after the batch's rows; a restarted
-    reader continues after it, or from the earliest offset when there is none.
+    The counts are taken while the batch runs.
     """
+    counted = stream.observe("lines", F.count("*").alias("read"), F.count_if(dropped_access_line()).alias("dropped"))
+    parsed = parse_access_log(counted)
+    query = run_to_files(parsed, f"{store}/nginx_log", f"{store}/_checkpoint")
+    return stream.sparkSession.read.schema(parsed.schema).parquet(f"{store}/nginx_log"), observed_counts(query, "lines")
 
-    def __init__(self, spark: SparkSession, source: DataFrame, store: str, max_records: int = 1000):
-        self.spark, self.source, self.max_records = spark, source, max_records
-        self.store = store.rstrip("/")
-        self.progress = MergeTable(spark, f"{self.store}/progress", ["job"], ["last_offset", "records"], "replace",
-                                   schema="job string, last_offset bigint, records bigint")
-
-    def _state(self) -> tuple[int, int | None]:
-        latest = self.progress.last_batch()
-        if latest is None:
-            return -1, None
-        row = self.progress.current().first()
-        return int(latest), int(row["last_offset"])
-
-    def _next_start(self, last: int | None) -> int | None:
-        todo = self.source if last is None else self.source.where(F.col("msg_offset") > last)
-        return todo.agg(F.min("msg_offset").alias("m")).first()["m"]
-
-    def run(self, transform, output: MergeTable, max_batches: int | None = None) -> int:
-        """Process batches until the input is exhausted (or ``max_batches``); returns batches done."""
-        done = 0
-        batch, last = self._state()
-        start = None if last is None else last + 1
-        while max_batches is None or done < max_batches:
-            if start is None:
-                start = self._next_start(last)
-                if start is None:
-                    break
-            end = start + self.max_records - 1
-            chunk = self.source.where(F.col("msg_offset").between(start, end)).persist()
-            try:
-                n = chunk.count()
-                if n == 0:
-                    last, start = end, None
-                    continue
-                batch += 1
-                output.apply(transform(chunk).withColumn(BATCH, F.lit(batch).cast("bigint")), [batch], unique=True)
-                self.progress.apply(self.spark.createDataFrame(
-                    [(batch, "reader", int(end), int(n))],
-                    f"{BATCH} bigint, job string, last_offset bigint, records bigint"), [batch], unique=True)
-            finally:
-                chunk.unpersist()
-            last, start = end, end + 1
-            done += 1
-        return done
+
+def land_in_capped_files(stream: DataFrame, store: str, max_records: int) -> DataFrame:
+    """The same topic as a stream of at most ``max_records`` records per batch.
+
+    New records are first written to files of that size, and each batch takes
+    one file. Both steps keep their progress in checkpoints. (A broker caps
+    its batches by itself, see ``read_stream_table``.)
+    """
+    run_to_files(stream, f"{store}/landed", f"{store}/_landing", max_rows_per_file=max_records)
+    return stream.sparkSession.readStream.schema(stream.schema).option("maxFilesPerTrigger", 1).parquet(f"{store}/landed")
 
 
 # ---- item log ---------------------------------------------------------------
@@ -365,22 +284,29 @@ def fan_out_messages(messages: DataFrame) -> DataFrame:
                       F.concat(F.col("_ms"), F.lit("_"), F.col("_url"), F.lit(":"), F.col("_v")).alias("value"))
 
 
-def publish(records: DataFrame, path: str, checkpoint: str | None = None, kafka_servers: str | None = None):
-    """Publish (topic, key, value) records: to Kafka when servers are given, else to files partitioned by topic."""
-    if kafka_servers:
-        writer = records.select("topic", "key", "value")
-        if records.isStreaming:
-            return (writer.writeStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                    .option("checkpointLocation", checkpoint).start())
-        writer.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
+def publish(records: DataFrame, store: str, servers: str | None = None) -> DataFrame | None:
+    """Publish a stream of ``topic, key, value`` records: to the broker at ``servers``, or else to files by topic.
+
+    The files are returned as a table with all columns of ``records``.
+    """
+    if servers:
+        (records.select("topic", "key", "value").writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("checkpointLocation", f"{store}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
         return None
-    if records.isStreaming:
-        q = (records.writeStream.format("parquet").partitionBy("topic").option("path", path)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        q.awaitTermination()
-        return q
-    records.write.mode("append").partitionBy("topic").parquet(path)
-    return None
+    run_to_files(records, f"{store}/topics", f"{store}/_checkpoint", ("topic",))
+    return records.sparkSession.read.schema(records.schema).parquet(f"{store}/topics").select(*records.columns)
+
+
+def archive_topics(topics: dict[str, DataFrame], store: str) -> DataFrame:
+    """Land the raw records of several topic streams in one archive by topic and arrival date.
+
+    Nothing is parsed or dropped. A stopped job goes on where it was, and each record is in the archive once.
+    """
+    raw = [t.select(F.lit(name).alias("topic"), "msg_offset", "msg_ts", F.to_date("msg_ts").alias("arrival_date"), "value")
+           for name, t in topics.items()]
+    records = reduce(DataFrame.unionByName, raw)
+    run_to_files(records, f"{store}/archive", f"{store}/_checkpoint", ("topic", "arrival_date"))
+    return records.sparkSession.read.schema(records.schema).parquet(f"{store}/archive").select(*records.columns)
 
 
 # ---- word feed ----------------------------------------------------------------
@@ -428,23 +354,3 @@ def square_integers(lines: DataFrame) -> DataFrame:
 
 def rejected_integers(lines: DataFrame) -> DataFrame:
     return lines.where(~_int_ok()).select("msg_offset", "value")
-
-
-def stream_with_rejects(stream: DataFrame, transform, rejects, store: str, checkpoint: str,
-                        keys: list[str], values: list[str], schema: str):
-    """Run a row-wise stream transform: kept rows and rejects each go to a replay-safe table."""
-    spark = stream.sparkSession
-    out = MergeTable(spark, f"{store}/rows", keys, values, "replace", schema=schema)
-    bad = MergeTable(spark, f"{store}/rejects", ["msg_offset"], ["value"], "replace", schema="msg_offset bigint, value string")
-
-    def process(df: DataFrame, epoch: int) -> None:
-        tag = F.lit(int(epoch)).cast("bigint")
-        df = df.persist()
-        try:
-            out.apply(transform(df).withColumn(BATCH, tag), [epoch], unique=True)
-            bad.apply(rejects(df).withColumn(BATCH, tag), [epoch], unique=True)
-        finally:
-            df.unpersist()
-
-    run_foreach_batch(stream, process, checkpoint)
-    return out, bad

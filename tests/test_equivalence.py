@@ -1,9 +1,8 @@
-"""Salted and split forms equal the plain ones; results survive re-partitioning; merges ignore replays."""
+"""Salted and split forms equal the plain ones; results survive re-partitioning."""
 
 from pyspark.sql import functions as F
 
 from clickweave import jobs
-from clickweave.operators.merge import BATCH, MergeTable
 from clickweave.plans import sessions as S
 
 
@@ -54,73 +53,6 @@ def test_cogroup_keeps_both_sides(spark, sf001):
     assert all(r.session_ids == sorted(r.session_ids) for r in rows.values())
 
 
-def test_merge_table_replay_and_modes(spark, tmp_path):
-    t = MergeTable(spark, str(tmp_path / "add"), ["k"], ["v"], "add", schema="k string, v long")
-    d0 = spark.createDataFrame([(0, "a", 1), (0, "b", 2)], f"{BATCH} long, k string, v long")
-    d1 = spark.createDataFrame([(1, "a", 5)], f"{BATCH} long, k string, v long")
-    t.apply(d0)
-    t.apply(d0)
-    t.apply(d1.unionByName(d1))
-    assert _rows(t.current()) == [("a", 6), ("b", 2)]
-    assert _rows(t.current(before=1)) == [("a", 1), ("b", 2)]
-    g = MergeTable(spark, str(tmp_path / "groups"), ["g", "k"], ["v"], "replace_groups", ["g"])
-    g.apply(spark.createDataFrame([(0, "x", "a", 1), (0, "x", "b", 2), (0, "y", "c", 3)], f"{BATCH} long, g string, k string, v long"))
-    g.apply(spark.createDataFrame([(1, "x", "d", 4)], f"{BATCH} long, g string, k string, v long"))
-    assert _rows(g.current()) == [("x", "d", 4), ("y", "c", 3)]
-
-
-def test_replay_merge_query_counts_each_batch_once(spark, sf001):
-    from clickweave.streaming import ads as AD
-    from clickweave.sources.tables import read_table
-
-    plain = AD.parse_clicks(read_table(spark, sf001, "ad_click_log")).groupBy(
-        "click_date", "province", "city", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-    assert _rows(jobs.ad_count_replay_merge(spark, sf001, deliveries=3)) == _rows(plain)
-
-
-def test_compaction_keeps_every_mode_equal(spark, tmp_path):
-    schema = f"{BATCH} long, g string, k string, v long"
-    batches = [
-        [(0, "x", "a", 1), (0, "y", "b", 2)],
-        [(1, "x", "a", 3)],
-        [(2, "y", "c", 5), (2, "z", "d", 1)],
-        [(3, "x", "e", 7)],
-    ]
-    for mode in ("add", "replace", "replace_groups"):
-        plain = MergeTable(spark, str(tmp_path / f"{mode}-plain"), ["g", "k"], ["v"], mode, ["g"])
-        packed = MergeTable(spark, str(tmp_path / f"{mode}-packed"), ["g", "k"], ["v"], mode, ["g"])
-        for i, rows in enumerate(batches):
-            delta = spark.createDataFrame(rows, schema)
-            plain.apply(delta)
-            packed.apply(delta)
-            if i in (1, 2):
-                packed.compact(i)
-            packed.apply(delta)
-        assert _rows(packed.current()) == _rows(plain.current()), mode
-        assert _rows(packed.current(before=2)) == _rows(plain.current(before=2)), mode
-        assert _rows(packed.current(before=4)) == _rows(plain.current(before=4)), mode
-
-
-def test_crash_leftovers_are_ignored_and_replaced(spark, tmp_path):
-    from clickweave.operators.merge import APPLY
-
-    path = str(tmp_path / "crash")
-    t = MergeTable(spark, path, ["k"], ["v"], "add", schema="k string, v long")
-    schema = f"{BATCH} long, k string, v long"
-    t.apply(spark.createDataFrame([(1, "a", 1)], schema))
-    # Made-up leftovers of two crashed calls: data written, log never written.
-    leftover = spark.createDataFrame([(5, "a", 100), (6, "a", 100)], schema)
-    leftover.withColumn(APPLY, F.lit(6).cast("bigint")).write.mode("append").partitionBy(APPLY).parquet(t.data_path)
-    spark.createDataFrame([(7, "b", 100)], schema).withColumn(APPLY, F.lit(7).cast("bigint")).write.mode(
-        "append").partitionBy(APPLY).parquet(t.data_path)
-    again = MergeTable(spark, path, ["k"], ["v"], "add", schema="k string, v long")
-    assert _rows(again.current()) == [("a", 1)]
-    again.apply(spark.createDataFrame([(6, "a", 2)], schema))
-    again.apply(spark.createDataFrame([(5, "a", 3)], schema))
-    assert _rows(again.current()) == [("a", 6)]
-    assert again.last_batch() == 6
-
-
 def test_fully_salted_join_equals_plain(spark, sf001):
     from clickweave.operators.joins import salted_join
     from clickweave.sources.tables import read_table

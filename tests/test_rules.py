@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickweave.functions.jsonfields import product_status
 from clickweave.functions.numbers import half_up_ratio
 from clickweave.functions.times import parse_action_time
-from clickweave.operators.merge import MergeTable
 from clickweave.plans import categories as C
 from clickweave.plans import funnel as FN
 from clickweave.plans import products as P
@@ -272,12 +271,3 @@ def test_quoted_negative_click_count_is_unusable(spark):
 def test_lines_keep_empty_fields(spark, tmp_path):
     write_lines(spark.createDataFrame([(1, None, "c")], "a int, b string, c string"), str(tmp_path / "out"))
     assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["1,,c"]
-
-
-def test_late_batch_after_snapshot_is_refused(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path / "t"), ["k"], ["n"], "add", schema="k string, n long")
-    for batch in (1, 3):
-        table.apply(spark.createDataFrame([(batch, "a", 1)], "batch_id long, k string, n long"))
-    table.compact(3)
-    with pytest.raises(ValueError, match="snapshot"):
-        table.apply(spark.createDataFrame([(2, "a", 100)], "batch_id long, k string, n long"))
