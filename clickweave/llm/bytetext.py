@@ -7,20 +7,38 @@ code-point boundaries of words agree. A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 
 GAP = b"\n\n\n"
 BLOCK_BYTES = 1 << 18
+PIECE_BYTES = 1 << 19
 _FACTOR = 0x9E3779B97F4A7C15 | 5
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
+def frees_memory(run: Callable) -> Callable:
+    """For the function of a ``mapInArrow``: its worker, which later tasks use again, gives free memory back at the end."""
+
+    @wraps(run)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+                trim(0)
+
+    return wrapped
+
+
 def byte_class(members: bytes | range) -> np.ndarray:
     """A table that tells for each byte value whether it is in the class."""
     table = np.zeros(256, bool)
@@ -78,22 +96,35 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _tables() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash factor and their inverses, for the positions of one piece of data."""
     global _powers, _inverses
-    if len(_powers) < n:
-        size = max(2 * n, BLOCK_BYTES * 2)
+    if len(_powers) == 1:
         back = pow(_FACTOR, -1, 1 << 64)
-        _powers = np.cumprod(np.full(size, _FACTOR, np.uint64))
-        _inverses = np.cumprod(np.full(size, back, np.uint64))
+        _powers, _inverses = (np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(PIECE_BYTES, f, np.uint64)))) for f in (_FACTOR, back))
     return _powers, _inverses
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, whatever its position."""
-    powers, inverses = _tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverses[starts])
+    """A 64-bit hash of the bytes of each span, whatever its position; spans are in order and don't overlap.
+
+    The data is worked on in pieces, so the memory it takes does not grow with a long text.
+    """
+    powers, inverses = _tables()
+    out = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = data[at:at + PIECE_BYTES]
+        first, last = np.searchsorted(ends, at, side="right"), np.searchsorted(starts, at + len(piece))
+        if first >= last:
+            continue
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * powers[:len(piece)], out=total[1:])
+        a, b = starts[first:last] - at, np.minimum(ends[first:last] - at, len(piece))
+        shift = inverses[np.maximum(a, 0)]
+        if a[0] < 0:  # this span began in an earlier piece
+            shift[0] = pow(_FACTOR, int(-a[0]), 1 << 64)
+        out[first:last] += (total[b] - total[np.maximum(a, 0)]) * shift
+    return mix(out)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

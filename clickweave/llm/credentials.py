@@ -141,6 +141,7 @@ class TagField:
 def learn_tags(docs: DataFrame, sample: int = 3000) -> TagField | None:
     """Fit on windows around pattern matches and, from every 50th text without any, its middle; at most ``sample`` of each, by hash."""
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -217,6 +218,7 @@ def find_secrets(docs: DataFrame, field: TagField | None = None) -> DataFrame:
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [[dict(zip(("kind", "start", "end"), s)) for s in found] for found in secret_spans(batch["text"], field)]

@@ -174,6 +174,7 @@ def find_passages(docs: DataFrame, items: DataFrame, shard_words: int = SHARD_WO
     schema = f"doc_id {id_type}, text_key long, n_words long, items array<{item_type.simpleString()}>, spans array<array<long>>"
 
     def one(index: ItemIndex) -> DataFrame:
+        @bt.frees_memory
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 counts, found, spans = zip(*search(batch["text"], index)) if batch.num_rows else ((), (), ())

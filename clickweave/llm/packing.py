@@ -127,6 +127,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) ->
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, task, ranks = ByteBpe(spec.value), TaskContext.get().partitionId(), Counter()
         end = np.array([END_ID], "<u4").tobytes()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.bytetext import BITS, blocks, symbol_grams
+from clickweave.llm.bytetext import BITS, blocks, frees_memory, symbol_grams
 
 ORDER = 4
 
@@ -27,6 +27,7 @@ ORDER = 4
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """``lang, gram, n``: how often each n-gram occurs in the texts of each language (null: ``''``)."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:

@@ -73,6 +73,7 @@ def bitmap(grams: np.ndarray) -> bytes:
 def profile(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_key, bits`` of every text."""
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(g), set_key(g), bitmap(g)) for g in ngram_sets(batch["text"])]
@@ -92,6 +93,7 @@ def common_ngrams(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndarray]
     cost time, not results, since any order of n-grams gives the same join.
     """
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = np.concatenate([*ngram_sets(batch["text"]), np.zeros(0, np.uint64)])
@@ -116,6 +118,7 @@ def prefix_lists(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> Data
     """
     known, magnitude = common
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for texts in (b["text"].slice(at, LISTED_TEXTS) for b in batches for at in range(0, b.num_rows, LISTED_TEXTS)):
@@ -161,6 +164,7 @@ def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def pairs_across_groups(lists: DataFrame) -> DataFrame:
     """``a, b``: pairs of sets that share a list, can be similar by their sizes and places there, and are in different groups (column ``grp``)."""
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_lists(batches):
             gram, grp, key, size, left = (table[c].to_numpy() for c in ("gram", "grp", "set_key", "size", "left"))
@@ -202,6 +206,7 @@ def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         wanted[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
     wanted = docs.sparkSession.sparkContext.broadcast(wanted)
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -229,6 +234,7 @@ def compared(pairs: DataFrame, sets: DataFrame, content: str) -> DataFrame:
         x, y = (np.frombuffer(b"".join(v), np.uint64).reshape(-1, BITMAP_BITS // 64) for v in (a, b))
         return np.minimum(sizes[0] - np.bitwise_count(x & ~y).sum(axis=1), sizes[1] - np.bitwise_count(y & ~x).sum(axis=1))
 
+    @bt.frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
