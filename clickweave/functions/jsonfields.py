@@ -11,13 +11,16 @@ def _col(c) -> Column:
 
 
 def strict_json(c, schema: str) -> Column:
-    """The text as one JSON value; NULL for single quotes, trailing text or several values.
+    """The text as one JSON value; NULL for single quotes, bare ``NaN``, trailing text or several values.
 
     The parser ignores what follows a value, so the text is read as the only
-    element of an array.
+    element of an array and as the only field of an object: no trailing text
+    closes both.
     """
-    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(values) == 1, values[0])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<{schema}>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), _col(c), F.lit("}")), f"v {schema}", strict)
+    return F.when((F.size(values) == 1) & field["v"].isNotNull(), values[0])
 
 
 def json_object_map(c) -> Column:

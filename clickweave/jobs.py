@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.aggregates import hot_keys, salted_count_and_set
 from clickweave.operators.joins import cogroup, skew_split_join
-from clickweave.operators.sampling import bernoulli_sample, random_part
+from clickweave.operators.sampling import bernoulli_sample, random_split
 from clickweave.plans import actions as A
 from clickweave.plans import categories as C
 from clickweave.plans import customers as CU
@@ -24,7 +24,7 @@ from clickweave.plans import products as P
 from clickweave.plans import sessions as S
 from clickweave.plans import task_runs
 from clickweave.plans import tasks as T
-from clickweave.context import fresh_dir
+from clickweave.context import fresh_dir, stored
 from clickweave.plans import ml as ML
 from clickweave.plans import population as POP
 from clickweave.plans import text as TX
@@ -63,9 +63,13 @@ def filtered_sessions(spark, root, start_date=START, end_date=END, params: S.Ses
 
 # ---- actions -------------------------------------------------------------
 
-def actions_typed_load(spark: SparkSession, root: str) -> DataFrame:
-    """Actions whose time parses, with typed times, dates and id lists."""
-    return A.typed_actions(_raw(spark, root))
+def actions_typed_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Actions whose time parses, with typed times, dates and id lists, written by date; rejects and counts go beside them."""
+    store = store or fresh_dir(spark, "typed-actions")
+    counts = A.write_typed_actions(_raw(spark, root), f"{store}/actions", f"{store}/rejects")
+    spark.createDataFrame([counts]).write.mode("overwrite").parquet(f"{store}/counts")
+    typed = A.typed_actions(_raw(spark, root))
+    return spark.read.schema(typed.schema).parquet(f"{store}/actions").select(*typed.columns)
 
 
 def action_time_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +89,7 @@ def action_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: i
 
 def action_random_split(spark: SparkSession, root: str, weights: Sequence[float] = (0.7, 0.3), seed: int = 42):
     """Every action assigned to one of two parts at random by the given weights."""
-    return _raw(spark, root).select("action_id", "session_id", random_part(weights, seed, ACTION_KEYS).alias("part"))
+    return random_split(_raw(spark, root).select(*ACTION_KEYS), weights, seed, ACTION_KEYS).select("action_id", "session_id", "part")
 
 
 def daily_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -160,8 +164,8 @@ def top_categories(spark: SparkSession, root: str, k: int = 10, start_date=START
 def top_sessions(spark: SparkSession, root: str, k: int = 10, start_date=START, end_date=END,
                  params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
     """Per top category, the k sessions that clicked it most."""
-    rows = session_rows(spark, root, start_date, end_date)
-    kept = C.actions_of_sessions(rows, filtered_sessions(spark, root, start_date, end_date, params))
+    kept = stored(C.actions_of_sessions(session_rows(spark, root, start_date, end_date), filtered_sessions(
+        spark, root, start_date, end_date, params)).select("session_id", *C.CATEGORY_COLUMNS), "session-actions")
     return C.top_sessions(kept, C.top_categories(C.category_counts(kept), k), k)
 
 
@@ -169,11 +173,11 @@ def session_details(spark: SparkSession, root: str, n: int = 100, seed: int = 0,
                     end_date=END, params: S.SessionFilter = S.SessionFilter()) -> DataFrame:
     """Every action of the sampled and top sessions, once each."""
     rows = session_rows(spark, root, start_date, end_date)
-    kept_sessions = filtered_sessions(spark, root, start_date, end_date, params)
-    kept = C.actions_of_sessions(rows, kept_sessions)
+    kept_sessions = stored(filtered_sessions(spark, root, start_date, end_date, params), "kept-sessions")
+    kept = stored(C.actions_of_sessions(rows, kept_sessions), "session-actions")
     chosen = S.session_sample(kept_sessions, n, seed).select("session_id").unionByName(
         C.top_sessions(kept, C.top_categories(C.category_counts(kept), k), k).select("session_id"))
-    return S.session_details(rows, chosen)
+    return S.session_details(kept, chosen)
 
 
 def session_kv_export(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
@@ -314,6 +318,13 @@ def _clicks(spark, root, batch_seconds=5):
     return AD.with_batches(AD.parse_clicks(read_table(spark, root, "ad_click_log")), batch_seconds)
 
 
+def _kept(spark, table: str, rows: DataFrame, sink: TableSink | None) -> DataFrame:
+    """Write the rows as the new contents of a table, by default in a new folder, and read them back."""
+    sink = sink or TableSink(spark, fresh_dir(spark, table))
+    sink.overwrite(table, rows)
+    return sink.read(table)
+
+
 def ad_parse(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Typed ad clicks from well-formed click messages; other messages are written apart."""
     outputs = {"clicks": lambda messages: AD.parse_clicks(messages).drop("msg_ts"), "rejects": AD.rejected_clicks}
@@ -325,30 +336,30 @@ def ad_blacklist_filter(spark: SparkSession, root: str, threshold: int = 100, ba
     return AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold).select(*AD.PARSED_COLUMNS)
 
 
-def ad_dynamic_blacklist(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+def ad_dynamic_blacklist(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5, sink: TableSink | None = None) -> DataFrame:
     """Users banned for clicking one ad too often in a day, with the batch that banned them."""
-    return AD.blacklist(_clicks(spark, root, batch_seconds), threshold)
+    return _kept(spark, "ad_blacklist", AD.blacklist(_clicks(spark, root, batch_seconds), threshold), sink)
 
 
-def ad_user_daily_counts(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+def ad_user_daily_counts(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5, sink: TableSink | None = None) -> DataFrame:
     """Running clicks per day, user and ad over the kept clicks."""
-    return AD.user_daily_counts(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold))
+    return _kept(spark, "ad_user_click_count", AD.user_daily_counts(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold)), sink)
 
 
-def ad_running_stats(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5) -> DataFrame:
+def ad_running_stats(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5, sink: TableSink | None = None) -> DataFrame:
     """Running clicks per day, province, city and ad over the kept clicks."""
-    return AD.running_stats(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold))
+    return _kept(spark, "ad_stat", AD.running_stats(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold)), sink)
 
 
 def ad_province_top(spark: SparkSession, root: str, threshold: int = 100, batch_seconds: int = 5,
-                    k: int = 3) -> DataFrame:
+                    k: int = 3, sink: TableSink | None = None) -> DataFrame:
     """The k most clicked ads per day and province."""
-    return AD.province_top(ad_running_stats(spark, root, threshold, batch_seconds), k)
+    return _kept(spark, "ad_province_top3", AD.province_top(AD.running_stats(AD.kept_clicks(_clicks(spark, root, batch_seconds), threshold)), k), sink)
 
 
-def ad_click_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def ad_click_trend(spark: SparkSession, root: str, as_of=None, sink: TableSink | None = None) -> DataFrame:
     """Clicks per ad and whole minute over all parsed clicks."""
-    return AD.click_trend(AD.parse_clicks(read_table(spark, root, "ad_click_log")), as_of)
+    return _kept(spark, "ad_click_trend", AD.click_trend(AD.parse_clicks(read_table(spark, root, "ad_click_log")), as_of), sink)
 
 
 def province_prefix_lookup(spark: SparkSession, root: str, entries=AD.PROVINCE_PREFIXES) -> DataFrame:
@@ -508,10 +519,19 @@ def text_tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- models ----------------------------------------------------------------
+# What a model reports about itself (accuracy, error, cost, the tree) is appended
+# to the table model_metrics of ``sink``, by default in a new folder.
+
+def _reported(spark, name: str, report: ML.ModelReport, sink: TableSink | None) -> DataFrame:
+    sink = sink or TableSink(spark, fresh_dir(spark, name))
+    rows = [(name, metric, str(value)) for metric, value in report.metrics.items()]
+    sink.append("model_metrics", spark.createDataFrame(rows, "model string, metric string, value string"))
+    return report.predictions
+
 
-def naive_bayes_text(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def naive_bayes_text(spark: SparkSession, root: str, seed: int = 42, sink: TableSink | None = None) -> DataFrame:
     """Held-out language predictions of a naive Bayes text classifier."""
-    return ML.naive_bayes_text(_docs(spark, root), seed).predictions
+    return _reported(spark, "naive_bayes_text", ML.naive_bayes_text(_docs(spark, root), seed), sink)
 
 
 def word2vec_synonyms(spark: SparkSession, root: str, word: str = "the", k: int = 5) -> DataFrame:
@@ -524,9 +544,9 @@ def pca_components(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return ML.pca_components(read_table(spark, root, "embeddings"), k)
 
 
-def kmeans_clusters(spark: SparkSession, root: str, k: int = 2, seed: int = 42) -> DataFrame:
+def kmeans_clusters(spark: SparkSession, root: str, k: int = 2, seed: int = 42, sink: TableSink | None = None) -> DataFrame:
     """Each embedding's k-means cluster, centre and squared distance."""
-    return ML.kmeans_clusters(read_table(spark, root, "embeddings"), k, 20, seed).predictions
+    return _reported(spark, "kmeans_clusters", ML.kmeans_clusters(read_table(spark, root, "embeddings"), k, 20, seed), sink)
 
 
 def vector_index(spark: SparkSession, root: str, max_categories: int = 4) -> DataFrame:
@@ -534,19 +554,19 @@ def vector_index(spark: SparkSession, root: str, max_categories: int = 4) -> Dat
     return ML.vector_feature_cardinality(read_table(spark, root, "embeddings"), max_categories)
 
 
-def tree_regression(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def tree_regression(spark: SparkSession, root: str, seed: int = 42, sink: TableSink | None = None) -> DataFrame:
     """Held-out predictions of a regression tree on the embeddings."""
-    return ML.tree_regression(read_table(spark, root, "embeddings"), seed).predictions
+    return _reported(spark, "tree_regression", ML.tree_regression(read_table(spark, root, "embeddings"), seed), sink)
 
 
-def logistic_multiclass(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+def logistic_multiclass(spark: SparkSession, root: str, seed: int = 11, sink: TableSink | None = None) -> DataFrame:
     """Held-out predictions of a ten-class logistic regression on the embeddings."""
-    return ML.logistic_multiclass(read_table(spark, root, "embeddings"), seed).predictions
+    return _reported(spark, "logistic_multiclass", ML.logistic_multiclass(read_table(spark, root, "embeddings"), seed), sink)
 
 
-def logistic_binary_quality(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+def logistic_binary_quality(spark: SparkSession, root: str, seed: int = 11, sink: TableSink | None = None) -> DataFrame:
     """Quality scores of a binary logistic regression on word weights."""
-    return ML.logistic_binary_quality(_docs(spark, root), read_table(spark, root, "labels"), seed).predictions
+    return _reported(spark, "logistic_binary_quality", ML.logistic_binary_quality(_docs(spark, root), read_table(spark, root, "labels"), seed), sink)
 
 
 def model_save_and_score(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ from clickweave.functions.numbers import half_up_ratio
 from clickweave.operators.ranking import top_k, top_n_per_group
 
 CLICK, ORDER, PAY = 0, 1, 2
+#: What the counts and rankings of categories read.
+CATEGORY_COLUMNS = ["click_category_id", "order_category_ids", "pay_category_ids"]
 
 
 def actions_of_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Regional product rankings.
 
-The city table is small and does not grow with traffic, so it is broadcast;
-clicks are counted per (area, product) with partial aggregation, then the
+Clicks are counted per (area, product) with partial aggregation, then the
 products of each area are ranked with a per-group limit.
 """
 
@@ -34,7 +33,7 @@ def area_product_clicks(raw: DataFrame, cities: DataFrame, start_date: str, end_
     """Clicks per (area, product) in a load-date range, with the distinct ``id:name`` of the cities."""
     clicks = raw.where(F.col("date").between(start_date, end_date) & F.col("click_product_id").isNotNull())
     located = clicks.select("city_id", "click_product_id").join(
-        F.broadcast(cities.select("city_id", "city_name", "area")), "city_id", "inner")
+        cities.select("city_id", "city_name", "area"), "city_id", "inner")
     label = F.concat(F.col("city_id").cast("string"), F.lit(":"), F.coalesce("city_name", F.lit("null")))
     return located.groupBy("area", F.col("click_product_id").alias("product_id")).agg(
         F.count(F.lit(1)).alias("click_count"),

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.context import stored
 from clickweave.plans import actions as A
 from clickweave.plans import categories as C
 from clickweave.plans import funnel as FN
@@ -44,22 +45,25 @@ def session_analysis(spark: SparkSession, root: str, task_id: int, sink: TableSi
     rows = A.session_rows(raw, task.start_date, task.end_date).persist(StorageLevel.MEMORY_AND_DISK)
     kept = S.enrich_and_filter(S.session_aggregate(rows), read_table(spark, root, "user_info"),
                                task.session_filter).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [kept, rows]
     try:
-        stats = _tagged(S.session_stats(kept), task_id)
+        stats = stored(_tagged(S.session_stats(kept), task_id), "task-stats")
         sink.append("session_aggr_stat", stats)
         sample = S.session_sample(kept, n, seed).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(sample)
         sink.append("session_random_extract", _tagged(sample, task_id))
         actions = C.actions_of_sessions(rows, kept)
         top = C.top_categories(C.category_counts(actions), k)
         sink.append("top10_category", _tagged(top, task_id))
         top_s = C.top_sessions(actions, top, k).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(top_s)
         sink.append("top10_session", _tagged(top_s, task_id))
         chosen = sample.select("session_id").union(top_s.select("session_id"))
         sink.append("session_detail", _tagged(S.session_details(rows, chosen), task_id))
         return stats
     finally:
-        kept.unpersist()
-        rows.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def page_convert(spark: SparkSession, root: str, task_id: int, sink: TableSink) -> DataFrame:
@@ -68,7 +72,7 @@ def page_convert(spark: SparkSession, root: str, task_id: int, sink: TableSink)
     if task is None or len(task.target_page_flow) < 2:
         return spark.createDataFrame([], FUNNEL_SCHEMA)
     rows = A.session_rows(read_table(spark, root, "user_visit_action"), task.start_date, task.end_date)
-    rates = _tagged(FN.page_funnel(spark, rows, task.target_page_flow), task_id)
+    rates = stored(_tagged(FN.page_funnel(spark, rows, task.target_page_flow), task_id), "task-rates")
     sink.append("page_split_convert_rate", rates)
     return rates
 
@@ -86,6 +90,6 @@ def area_top_products(spark: SparkSession, root: str, task_id: int, sink: TableS
     city = cities if cities is not None else read_table(spark, root, "city_info")
     clicks = P.area_product_clicks(read_table(spark, root, "user_visit_action"), city, task.start_date,
                                    task.end_date)
-    top = _tagged(P.area_top_products(clicks, read_table(spark, root, "product_info"), k), task_id)
+    top = stored(_tagged(P.area_top_products(clicks, read_table(spark, root, "product_info"), k), task_id), "task-products")
     sink.append("area_top3_product", top)
     return top

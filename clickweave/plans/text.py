@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.text import (chars_without_feeds, line_count, line_space_tokens, nonword_words,
                                        text_lines, whitespace_words)
-from clickweave.operators.joins import salted_join
+from clickweave.operators.joins import skew_split_join
+
+HOT_WORD = 20
 
 
 def word_counts(docs: DataFrame, col: str = "text") -> DataFrame:
@@ -38,15 +40,17 @@ def tfidf(docs: DataFrame, col: str = "text") -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) per (document, word).
 
     Term and document frequencies are aggregates (partial before the
-    shuffle); the corpus size is a one-row aggregate broadcast to all rows. A
-    word of nearly every document is joined in several tasks.
+    shuffle); the corpus size is a one-row aggregate broadcast to all rows.
+    Words of more than one document in ``HOT_WORD`` are joined in several tasks:
+    there are at most ``HOT_WORD`` times as many as a document has words.
     """
     present = docs.where(F.col(col).isNotNull())
     words = present.select("doc_id", F.explode(whitespace_words(col)).alias("word"))
     tf = words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n = present.agg(F.count(F.lit(1)).alias("_n"))
-    return salted_join(tf, df, "word").crossJoin(F.broadcast(n)).select(
+    hot = df.crossJoin(F.broadcast(n)).where(F.col("df") * HOT_WORD > F.col("_n")).select("word")
+    return skew_split_join(tf, df, "word", hot, 16).crossJoin(F.broadcast(n)).select(
         "doc_id", "word", "tf", "df",
         (F.col("tf") * F.log((F.col("_n") + 1) / (F.col("df") + 1))).alias("weight"),
     )

@@ -9,6 +9,8 @@ driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 class TableSink:
@@ -29,6 +31,9 @@ class TableSink:
         else:
             props = dict(self.properties)
             props.setdefault("batchsize", "1000")
+            # databases have no arrays: their elements are written as text, joined by commas
+            df = df.select(*[F.array_join(F.col(f.name).cast("array<string>"), ",").alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name)
+                             for f in df.schema.fields])
             df.write.mode(mode).jdbc(self.location, name, properties=props)
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -43,14 +48,24 @@ class TableSink:
         return self.spark.read.jdbc(self.location, name, properties=self.properties)
 
 
-def read_jdbc_query(spark: SparkSession, url: str, query: str, fetch_size: int = 1000,
-                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
-                    partitions: int | None = None, properties: dict | None = None) -> DataFrame:
-    """Read a sub-query over JDBC, optionally split into range partitions of a numeric column."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) q").option("fetchsize", fetch_size)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
-                  .option("upperBound", upper).option("numPartitions", partitions))
-    return reader.load()
+def read_key_ranges(database: TableSink, table: str, key: str, lower: int = 0, upper: int = 1000, parts: int = 4) -> DataFrame:
+    """All rows of a database table, read by ``parts`` tasks at once.
+
+    The bounds only divide the work: the first range also takes the rows below
+    ``lower`` and those without a key, the last one all from ``upper`` on.
+    """
+    return database.spark.read.jdbc(database.location, table, column=key, lowerBound=lower, upperBound=upper, numPartitions=parts,
+                                    properties={"fetchsize": "1000", **database.properties})
+
+
+def extract_table(database: TableSink, table: str, key: str, lines: str, copy: str, lower: int = 0, upper: int = 1000,
+                  parts: int = 4) -> DataFrame:
+    """Save a database table as text, one JSON object a line, and overwrite its copy in the database; returns the copy.
+
+    Nulls are left out of a line, so they differ from empty texts. The copy is
+    written from the saved lines, and the table is read only once.
+    """
+    rows = read_key_ranges(database, table, key, lower, upper, parts)
+    rows.write.mode("overwrite").json(lines)
+    database.overwrite(copy, database.spark.read.schema(rows.schema).json(lines))
+    return database.read(copy)

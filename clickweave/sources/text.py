@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, column ``value``."""
-    return spark.read.text(path)
-
-
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",") -> DataFrame:
     """Split on ``sep`` with no quoting, trim every field, then cast to ``schema``.
 
@@ -30,8 +26,13 @@ def write_lines(df: DataFrame, path: str, sep: str = ",") -> None:
         "overwrite").text(path)
 
 
-def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
-    reader = spark.read.format("libsvm")
-    if num_features:
-        reader = reader.option("numFeatures", num_features)
-    return reader.load(path)
+def read_libsvm(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """``label`` and ``features`` of each line ``label index:value ...``, every vector ``width`` long.
+
+    Elements that a line leaves out are 0, also at the end. Equal lines are rows of their own.
+    """
+    schema = "label double, features array<double>"
+    if width == 0:  # no vector has an element, so there is nothing to read but labels
+        return spark.read.text(path).select(F.trim("value").cast("double").alias("label"), F.array().cast("array<double>").alias("features"))
+    rows = spark.read.format("libsvm").option("numFeatures", width).load(path)
+    return rows.select("label", vector_to_array("features").alias("features")).to(StructType.fromDDL(schema))

@@ -100,3 +100,17 @@ def test_vector_index_counts_signed_zero_once(spark):
                                "vec_id long, embedding array<float>, label int")
     rows = {r.feature: (r.distinct_values, r.categorical) for r in ML.vector_feature_cardinality(df, 2).collect()}
     assert rows == {0: (1, True), 1: (3, False)}
+
+
+def test_jobs_report_their_metrics(spark, sf0001, tmp_path):
+    from clickweave.sources.sinks import TableSink
+
+    sink = TableSink(spark, str(tmp_path / "reports"))
+    for job in (jobs.naive_bayes_text, jobs.kmeans_clusters, jobs.tree_regression, jobs.logistic_multiclass, jobs.logistic_binary_quality):
+        job(spark, sf0001, sink=sink)
+    got = {(r.model, r.metric): r.value for r in sink.read("model_metrics").collect()}
+    assert {("naive_bayes_text", "test_accuracy"), ("tree_regression", "test_rmse"), ("logistic_multiclass", "test_accuracy"),
+            ("logistic_binary_quality", "test_auc"), ("kmeans_clusters", "total_cost")} <= set(got)
+    assert "If (feature" in got["tree_regression", "tree"]
+    vectors = jobs.kmeans_clusters(spark, sf0001, sink=sink)
+    assert math.isclose(float(got["kmeans_clusters", "total_cost"]), vectors.agg(F.sum("sq_dist")).first()[0], rel_tol=1e-6)

@@ -168,7 +168,7 @@ def test_ad_job_batch_by_batch_replay_equals_closed_form(spark, tmp_path):
         user = 9 if i % 3 else 8
         rows.append((i, base + dt.timedelta(seconds=2 * i), f"{ms + 2000 * i} P{i % 2} C{i % 3} {user} {i % 2}"))
     msgs = _clicks(spark, rows)
-    job = AD.AdClickJob(spark, str(tmp_path / "store"), threshold=4, batch_seconds=5, compact_every=2)
+    job = AD.AdClickJob(spark, str(tmp_path / "store"), threshold=4, batch_seconds=5)
     cuts = [(0, 7), (7, 8), (8, 20), (20, 30)]
     for epoch, (a, b) in enumerate(cuts):
         part = msgs.where((F.col("msg_offset") >= a) & (F.col("msg_offset") < b))
@@ -176,11 +176,11 @@ def test_ad_job_batch_by_batch_replay_equals_closed_form(spark, tmp_path):
         job.process(part, epoch)
     batched = AD.with_batches(AD.parse_clicks(msgs), 5)
     want = sorted(tuple(r) for r in AD.running_stats(AD.kept_clicks(batched, 4)).collect())
-    got = sorted(tuple(r) for r in job.stats.current().collect())
+    got = sorted(tuple(r) for r in job.running_stats().collect())
     assert got == want
-    assert sorted(tuple(r) for r in job.bans.current().collect()) == sorted(
+    assert sorted(tuple(r) for r in job.bans.rows().collect()) == sorted(
         tuple(r) for r in AD.blacklist(batched, 4).collect())
-    assert sorted(tuple(r) for r in job.user_counts.current().collect()) == sorted(
+    assert sorted(tuple(r) for r in job.user_counts.totals("clicks").collect()) == sorted(
         tuple(r) for r in AD.user_daily_counts(AD.kept_clicks(batched, 4)).collect())
 
 
@@ -257,9 +257,10 @@ def test_long_digit_times_and_line_ends(spark):
 
 
 def test_strict_json(spark):
-    rows = [('{"product_status":0}',), ("{'product_status':0}",), ('{"product_status":0} x',), ('{"product_status":0},{}',), ("",), (None,)]
+    rows = [('{"product_status":0}',), ("{'product_status':0}",), ('{"product_status":0} x',), ('{"product_status":0},{}',), ("",), (None,),
+            ('{"product_status":0}] junk',), ('{"product_status":0,"x":NaN}',), ('{"product_status":0}} junk',), (' {"product_status": "1"} ',)]
     got = [r.s for r in spark.createDataFrame(rows, "v string").select(product_status("v").alias("s")).collect()]
-    assert got == [0, None, None, None, None, None]
+    assert got == [0, None, None, None, None, None, None, None, None, 1]
 
 
 def test_quoted_negative_click_count_is_unusable(spark):
@@ -271,3 +272,12 @@ def test_quoted_negative_click_count_is_unusable(spark):
 def test_lines_keep_empty_fields(spark, tmp_path):
     write_lines(spark.createDataFrame([(1, None, "c")], "a int, b string, c string"), str(tmp_path / "out"))
     assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["1,,c"]
+
+
+def test_exact_repeats_are_drawn_on_their_own(spark):
+    from clickweave.operators.sampling import bernoulli_sample, random_split
+
+    rows = spark.createDataFrame([(1, "same")] * 1000, "id long, v string")
+    assert 200 < bernoulli_sample(rows, 0.3, 1, ["id", "v"]).count() < 400
+    parts = {r.part: r["count"] for r in random_split(rows, [0.7, 0.3], 1, ["id", "v"]).groupBy("part").count().collect()}
+    assert sum(parts.values()) == 1000 and 600 < parts[0] < 800
