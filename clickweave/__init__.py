@@ -2,7 +2,7 @@
 
 Batch reports (sessions, funnels, regional rankings), live ad-click
 statistics with a self-updating blacklist, web-log stream parsing,
-skew-tolerant joins and aggregates, replay-safe merge sinks, and text and
+skew-tolerant joins and aggregates, replay-safe stream tables, and text and
 machine-learning jobs, all expressed with the DataFrame / SQL API.
 """
 

@@ -1,6 +1,6 @@
 """Session construction and the shared working folder.
 
-Jobs that keep state (stream checkpoints, merge-sink tables, saved models)
+Jobs that keep state (stream checkpoints, stream tables, saved models)
 need a folder every executor can reach. That folder is the cluster's
 ``spark.checkpoint.dir``. Only a local-mode session with no such setting
 gets a private scratch folder, which is what tests and single-machine runs
