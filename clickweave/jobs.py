@@ -21,9 +21,12 @@ from clickweave.plans import customers as CU
 from clickweave.plans import funnel as FN
 from clickweave.plans import keywords as KW
 from clickweave.plans import products as P
+from clickweave.plans import recommend as RC
+from clickweave.plans import restated as RS
 from clickweave.plans import sessions as S
 from clickweave.plans import task_runs
 from clickweave.plans import tasks as T
+from clickweave.plans import traffic as TR
 from clickweave.context import fresh_dir, stored
 from clickweave.plans import ml as ML
 from clickweave.plans import population as POP
@@ -31,6 +34,7 @@ from clickweave.plans import text as TX
 from clickweave.sources.sinks import TableSink
 from clickweave.sources.tables import catalogued_table, read_stream_table, read_table
 from clickweave.streaming import ads as AD
+from clickweave.streaming import intake as IN
 from clickweave.streaming import logs as LG
 from clickweave.streaming.runner import write_aggregate, write_outputs
 
@@ -265,6 +269,12 @@ def area_top_products(spark: SparkSession, root: str, k: int = 3, start_date=STA
                                read_table(spark, root, "product_info"), k)
 
 
+def area_top_products_daily(spark: SparkSession, root: str, k: int = 3, start_date=START, end_date=END) -> DataFrame:
+    """The k most clicked known products per area for every load date on its own."""
+    clicks = P.area_product_clicks(_raw(spark, root), read_table(spark, root, "city_info"), start_date, end_date, ("date",))
+    return P.area_top_products(clicks, read_table(spark, root, "product_info"), k, ("date",))
+
+
 def product_status_json(spark: SparkSession, root: str) -> DataFrame:
     """Product status and extra-key flag read from each product's JSON text."""
     return P.product_status_table(read_table(spark, root, "product_info"))
@@ -281,6 +291,26 @@ def approx_top_keywords(spark: SparkSession, root: str, share: float = 0.03) ->
     return KW.frequent_keywords(_raw(spark, root), share)
 
 
+def search_effectiveness(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """How often each search phrase leads to a product click before the next search."""
+    return TR.search_effectiveness(session_rows(spark, root, start_date, end_date))
+
+
+def traffic_cube(spark: SparkSession, root: str, start_date=START, end_date=END) -> DataFrame:
+    """Clicks, orders, payments and distinct users by date, area and category with all subtotals."""
+    return TR.traffic_cube(session_rows(spark, root, start_date, end_date), read_table(spark, root, "city_info"))
+
+
+def daily_figures_restated(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Actions, users and sessions of each day, kept right load by load, next to the figures first published."""
+    store = store or fresh_dir(spark, "daily-figures")
+    loads = f"{store}/loads"
+    typed = A.typed_actions(_raw(spark, root)).select("action_id", "action_date", "action_ts", "user_id", "session_id")
+    typed.where(F.col("action_date").isNotNull()).repartition("action_date", F.pmod("action_id", F.lit(8))).write.mode(
+        "overwrite").partitionBy("action_date").parquet(loads)
+    return RS.run_loads(spark.read.schema(typed.schema).parquet(loads), RS.DailyFigures(spark, store))
+
+
 def task_params(spark: SparkSession, root: str) -> DataFrame:
     """Every stored task's JSON parameters as typed columns."""
     return T.task_params(read_table(spark, root, "task"))
@@ -293,6 +323,11 @@ def products_bought_together(spark: SparkSession, root: str, k: int = 10, start_
     return CU.bought_together(session_rows(spark, root, start_date, end_date), k)
 
 
+def user_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every paying user scored by how recently, how often and how much they bought."""
+    return CU.value_scores(CU.payments(A.typed_actions(_raw(spark, root))))
+
+
 def ad_payment_attribution(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Clicks of each ad and the payments that followed a click on it."""
     clicks = AD.parse_clicks(read_table(spark, root, "ad_click_log"))
@@ -487,6 +522,12 @@ def log_topics_archive(spark: SparkSession, root: str, store: str | None = None,
     return LG.archive_topics(topics, store or fresh_dir(spark, "log-archive"))
 
 
+def log_intake_report(spark: SparkSession, root: str, store: str | None = None, servers: str | None = None) -> DataFrame:
+    """Records that came in per log topic and arrival date, and how many of them the topic's job can't read."""
+    topics = {name: read_stream_table(spark, root, name, servers=servers) for name in LG.LOG_TOPICS}
+    return IN.intake_report(IN.count_intake(topics, store or fresh_dir(spark, "log-intake")))
+
+
 # ---- text corpus -----------------------------------------------------------
 
 def _docs(spark, root):
@@ -569,6 +610,13 @@ def logistic_binary_quality(spark: SparkSession, root: str, seed: int = 11, sink
     return _reported(spark, "logistic_binary_quality", ML.logistic_binary_quality(_docs(spark, root), read_table(spark, root, "labels"), seed), sink)
 
 
+def product_recommendations(spark: SparkSession, root: str, k: int = 10, seed: int = 42, start_date=START, end_date=END,
+                            sink: TableSink | None = None) -> DataFrame:
+    """For every user, the k products that suit them best of those they have not touched."""
+    rows = session_rows(spark, root, start_date, end_date)
+    return _reported(spark, "product_recommendations", RC.product_recommendations(rows, k, seed), sink)
+
+
 def model_save_and_score(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Predictions of a saved and reloaded classifier for every embedding."""
     return ML.save_and_score(read_table(spark, root, "embeddings"), path or fresh_dir(spark, "model"))

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.context import stored
 from clickweave.functions.numbers import half_up_ratio
 from clickweave.functions.times import parse_iso_seconds
 from clickweave.operators.baskets import pair_counts
 from clickweave.operators.intime import latest_before, split_visits
-from clickweave.operators.ranking import top_n_per_group
+from clickweave.operators.ranking import score_bounds, scored, top_n_per_group
 
 
 def payments(typed: DataFrame) -> DataFrame:
@@ -77,3 +78,19 @@ def retention_cohorts(typed: DataFrame) -> DataFrame:
     sizes = counts.where("day_offset = 0").select("cohort_date", F.col("active_users").alias("cohort_users"))
     return counts.join(sizes, "cohort_date").select(
         "cohort_date", "day_offset", "cohort_users", "active_users", half_up_ratio("active_users", "cohort_users").alias("retention_rate"))
+
+
+def value_scores(paid: DataFrame, parts: int = 5) -> DataFrame:
+    """Every paying user's last payment, number of payments and items bought, each scored from 1 to ``parts`` among all users.
+
+    A score is 1 plus the share of users with a lower value in ``parts`` steps, so equal values score alike.
+    """
+    users = paid.groupBy("user_id").agg(F.max("action_ts").alias("last_payment"), F.count("*").alias("payments"),
+                                        F.sum(F.size("pay_product_ids")).alias("items"))
+    users = stored(users, "user-values")  # ranked three times
+    slots = {"recency_score": ("last_payment", F.to_date("last_payment")),
+             "frequency_score": ("payments", F.floor(F.log2("payments"))), "volume_score": ("items", F.floor(F.log2("items")))}
+    out = users
+    for name, (value, slot) in slots.items():
+        out = scored(out, value, score_bounds(users, value, slot, parts), name)
+    return out.select("user_id", "last_payment", "payments", "items", *slots)

@@ -45,12 +45,12 @@ def _fields() -> Column:
 
 def _valid() -> Column:
     f = _fields()
-    ms = f[0]
+    ms, user_id, ad_id = f[0], F.get(f, F.lit(3)), F.get(f, F.lit(4))  # null in a shorter message
     return (
         F.col("value").isNotNull() & (F.size(f) == 5)
-        & ms.rlike(INTEGER) & f[3].rlike(INTEGER) & f[4].rlike(INTEGER)
+        & ms.rlike(INTEGER) & user_id.rlike(INTEGER) & ad_id.rlike(INTEGER)
         & millis_timestamp(ms).isNotNull()
-        & f[3].try_cast("bigint").isNotNull() & f[4].try_cast("bigint").isNotNull()
+        & user_id.try_cast("bigint").isNotNull() & ad_id.try_cast("bigint").isNotNull()
     )
 
 
@@ -67,8 +67,12 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_click() -> Column:
+    return ~F.coalesce(_valid(), F.lit(False))
+
+
 def rejected_clicks(messages: DataFrame) -> DataFrame:
-    return messages.where(~F.coalesce(_valid(), F.lit(False))).select("msg_offset", "value")
+    return messages.where(unreadable_click()).select("msg_offset", "value")
 
 
 def batch_index(ts: str = "msg_ts", batch_seconds: int = 5, origin: str = ORIGIN) -> Column:

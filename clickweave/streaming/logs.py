@@ -57,8 +57,12 @@ def parse_visits(lines: DataFrame, cookie_index: int = 4) -> DataFrame:
     )
 
 
+def unreadable_visit(cookie_index: int = 4) -> Column:
+    return ~_visit_ok(cookie_index)
+
+
 def rejected_visits(lines: DataFrame, cookie_index: int = 4) -> DataFrame:
-    return lines.where(~_visit_ok(cookie_index)).select("msg_offset", "value")
+    return lines.where(unreadable_visit(cookie_index)).select("msg_offset", "value")
 
 
 def pv_uv_per_minute(visits: DataFrame) -> DataFrame:
@@ -152,9 +156,14 @@ def _per_minute(parsed: DataFrame) -> DataFrame:
     return agg.select(F.col("w.start").alias("window_start"), "uid", "clicks", "events")
 
 
+def unusable_event() -> Column:
+    """Whether an event, parsed by ``parse_user_events``, lacks a user, a click count or a time."""
+    return ~_usable_clicks()
+
+
 def rejected_user_events(events: DataFrame) -> DataFrame:
     parsed = parse_user_events(events, keep=("value",))
-    return parsed.where(~_usable_clicks()).select("msg_offset", "value")
+    return parsed.where(unusable_event()).select("msg_offset", "value")
 
 
 def user_click_totals(events: DataFrame) -> DataFrame:
@@ -222,9 +231,10 @@ def _item_fields() -> Column:
 
 def _item_ok() -> Column:
     f = _item_fields()
+    vtime, auto_sid = F.get(f, F.lit(0)), F.get(f, F.lit(5))  # null in a shorter line
     return F.coalesce(
-        (F.size(f) >= 9) & F.trim(f[0]).rlike(r"^-?[0-9]+\z") & F.trim(f[5]).rlike(r"^-?[0-9]+\z")
-        & F.trim(f[0]).try_cast("bigint").isNotNull() & F.trim(f[5]).try_cast("bigint").isNotNull(),
+        (F.size(f) >= 9) & F.trim(vtime).rlike(r"^-?[0-9]+\z") & F.trim(auto_sid).rlike(r"^-?[0-9]+\z")
+        & F.trim(vtime).try_cast("bigint").isNotNull() & F.trim(auto_sid).try_cast("bigint").isNotNull(),
         F.lit(False),
     )
 
@@ -265,8 +275,12 @@ def classify_items(lines: DataFrame, host: str = DEFAULT_ITEM_HOST) -> DataFrame
     return classified.where(present(F.col("muid")) & (F.col("muid") != "") & F.col("type").isNotNull())
 
 
+def unreadable_item() -> Column:
+    return ~_item_ok()
+
+
 def rejected_items(lines: DataFrame) -> DataFrame:
-    return lines.where(~_item_ok()).select("msg_offset", "value")
+    return lines.where(unreadable_item()).select("msg_offset", "value")
 
 
 # ---- web messages -------------------------------------------------------------
@@ -338,8 +352,12 @@ def ingest_words(lines: DataFrame) -> DataFrame:
     return ok.select("msg_offset", t[0].alias("name"), t[1].alias("count_text"))
 
 
+def too_few_words() -> Column:
+    return ~F.coalesce(F.size(_ingest_tokens()) >= 2, F.lit(False))
+
+
 def rejected_ingest(lines: DataFrame) -> DataFrame:
-    return lines.where(~F.coalesce(F.size(_ingest_tokens()) >= 2, F.lit(False))).select("msg_offset", "value")
+    return lines.where(too_few_words()).select("msg_offset", "value")
 
 
 def _int_ok() -> Column:
