@@ -303,12 +303,9 @@ def traffic_cube(spark: SparkSession, root: str, start_date=START, end_date=END)
 
 def daily_figures_restated(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Actions, users and sessions of each day, kept right load by load, next to the figures first published."""
-    store = store or fresh_dir(spark, "daily-figures")
-    loads = f"{store}/loads"
-    typed = A.typed_actions(_raw(spark, root)).select("action_id", "action_date", "action_ts", "user_id", "session_id")
-    typed.where(F.col("action_date").isNotNull()).repartition("action_date", F.pmod("action_id", F.lit(8))).write.mode(
-        "overwrite").partitionBy("action_date").parquet(loads)
-    return RS.run_loads(spark.read.schema(typed.schema).parquet(loads), RS.DailyFigures(spark, store))
+    figures = RS.DailyFigures(spark, store or fresh_dir(spark, "daily-figures"))
+    figures.take_in(A.typed_actions(_raw(spark, root)))
+    return figures.restated()
 
 
 def task_params(spark: SparkSession, root: str) -> DataFrame:

@@ -1,21 +1,19 @@
 """Daily figures that stay right although actions are loaded late.
 
-Every load date is one load. A load stores who was active on which day and
-then writes the figures of the days it touched anew. A figure as first
-published is the one that the load of its own day left behind.
+Every load date is one load. It is stored who was active on which day in each
+load, and a load then writes the figures of the days it touched anew. A figure
+as first published is the one that the load of its own day left behind.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.context import stored
 from clickweave.streaming.tables import BatchTable
 
 FIGURES = ["actions", "users", "sessions"]
-EPOCH_DAY = dt.date(1970, 1, 1)
 
 
 class DailyFigures:
@@ -25,16 +23,25 @@ class DailyFigures:
         self.visits = BatchTable(spark, f"{store}/visits", "event_date date, user_id bigint, session_id string, actions bigint")
         self.figures = BatchTable(spark, f"{store}/figures", "event_date date, actions bigint, users bigint, sessions bigint")
 
-    def load(self, actions: DataFrame, date: dt.date) -> None:
-        """Take in the typed actions loaded on ``date``; copies of an action count once."""
-        number = (date - EPOCH_DAY).days
-        once = actions.select("action_id", F.to_date("action_ts").alias("event_date"), "user_id", "session_id").dropDuplicates(["action_id"])
-        self.visits.write(once.groupBy("event_date", "user_id", "session_id").agg(F.count("*").alias("actions")), number)
-        known = self.visits.read(before=number + 1)
-        touched = known.where(F.col("epoch") == number).select("event_date").distinct()
-        # users and sessions can't be added up over loads, so the touched days are counted anew
+    def take_in(self, typed: DataFrame) -> None:
+        """Bring the figures up to date with typed actions, one or more whole loads, load by load.
+
+        Copies of an action count once; rows without a load date belong to no load.
+        """
+        loaded = typed.where(F.col("action_date").isNotNull()).select(
+            "action_id", F.unix_date("action_date").alias("epoch"), F.to_date("action_ts").alias("event_date"), "user_id", "session_id")
+        new = stored(loaded.dropDuplicates(["action_id"]).groupBy("epoch", "event_date", "user_id", "session_id").agg(
+            F.count("*").alias("actions")), "visits")
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.visits.path)
+        for (load,) in new.select("epoch").distinct().orderBy("epoch").collect():
+            self.restate(load)
+
+    def restate(self, load: int) -> None:
+        """Count the days that a load touched anew, over it and the loads before: users and sessions can't be added up."""
+        known = self.visits.read(before=load + 1)
+        touched = known.where(F.col("epoch") == load).select("event_date").distinct()
         self.figures.write(known.join(touched, "event_date", "left_semi").groupBy("event_date").agg(
-            F.sum("actions").alias("actions"), F.count_distinct("user_id").alias("users"), F.count_distinct("session_id").alias("sessions")), number)
+            F.sum("actions").alias("actions"), F.count_distinct("user_id").alias("users"), F.count_distinct("session_id").alias("sessions")), load)
 
     def restated(self) -> DataFrame:
         """Each day's figures as they are now and as first published (0 if nothing had come in), with the last load that changed them."""
@@ -44,11 +51,3 @@ class DailyFigures:
         return days.select("event_date", *[F.col(f"now.{c}").alias(c) for c in FIGURES],
                            *[F.coalesce(f"first.{c}", F.lit(0)).alias(f"first_{c}") for c in FIGURES],
                            F.date_from_unix_date(F.col("now.epoch").cast("int")).alias("last_load"))
-
-
-def run_loads(loaded: DataFrame, figures: DailyFigures) -> DataFrame:
-    """Run all loads of a typed action table in date order; rows without a load date belong to none."""
-    dates = loaded.where(F.col("action_date").isNotNull()).select("action_date").distinct().orderBy("action_date").collect()
-    for (date,) in dates:
-        figures.load(loaded.where(F.col("action_date") == F.lit(date)), date)
-    return figures.restated()
