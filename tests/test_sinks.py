@@ -31,6 +31,15 @@ def test_employment_rank_through_jdbc(spark, tmp_path):
     assert again.count() == 3
 
 
+def test_unreadable_employment_lines_are_kept_apart(spark, tmp_path):
+    # Made-up employment lines for the test: too few and too many fields, an unreadable count, an empty line and a repeated one.
+    bad = ["South,mill,7", "South,mill, old,7,steel,1", "South,mill,n/a,steel,1", ""]
+    (tmp_path / "emp.csv").write_text("\n".join(["North, shop ,12 ,retail,3", *bad, "North, shop ,12 ,retail,3", "East,farm,40,food,2"]) + "\n")
+    ranked = load_and_rank(spark, str(tmp_path / "emp.csv"), TableSink(spark, str(tmp_path / "db")), rejects=str(tmp_path / "rejects"))
+    assert [tuple(r) for r in ranked.collect()] == [("East", "farm", 40, "food", 2), *[("North", "shop", 12, "retail", 3)] * 2]
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "rejects")).collect()) == sorted(bad)
+
+
 def test_parquet_sink_appends_and_lines_round_trip(spark, tmp_path):
     sink = TableSink(spark, str(tmp_path / "out"))
     df = spark.createDataFrame([(1, "a"), (2, "b")], "task_id long, v string")

@@ -78,12 +78,12 @@ def test_recommendations_stay_within_a_group(spark):
     touched = [(g * 10**12 + u, g * 10**12 + p) for g in (0, 1) for u in range(100) for p in draw.sample(range(40), 15)]
     everything = sorted({p for _, p in touched})
     plain = {(u, p) for u, p in touched}
-    got = recommend.recommend(spark.createDataFrame([(*t, 1) for t in touched], "user_id long, product_id long, times long"), 10, 1).collect()
+    got = recommend.recommend(spark.createDataFrame(touched, "user_id long, product_id long"), 10, 1).collect()
     assert len(got) == 2000 and len({(r.user_id, r.product_id) for r in got}) == 2000
     assert not plain & {(r.user_id, r.product_id) for r in got}
     assert sum((r.user_id >= 10**12) == (r.product_id >= 10**12) for r in got) >= 1500
-    heavy = [(*t, 1) for t in touched] + [(-1, p, 1) for p in everything[3:]] + [(-2, p, 1) for p in everything]
-    got = recommend.recommend(spark.createDataFrame(heavy, "user_id long, product_id long, times long"), 10, 1).where("user_id < 0").orderBy("rank").collect()
+    heavy = touched + [(-1, p) for p in everything[3:]] + [(-2, p) for p in everything]
+    got = recommend.recommend(spark.createDataFrame(heavy, "user_id long, product_id long"), 10, 1).where("user_id < 0").orderBy("rank").collect()
     assert {(r.user_id, r.product_id) for r in got} == {(-1, p) for p in everything[:3]} and [r.rank for r in got] == [1, 2, 3]
     assert [r.score for r in got] == sorted((r.score for r in got), reverse=True)
 
