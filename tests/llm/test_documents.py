@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clickweave.llm import credentials, decontaminate, languages, packing, passages, personal, rules, similarity, toxicity, warc
+from clickweave.llm.wordpairs import known_grams
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, slot int"
 ODD = [(None, "no id at all", "en"), (90, None, None), (91, "", "en"), (92, " \n\t ", None), (93, "ß", "de"), (93, "ß", "de"), (94, "x" * 50_000, "en")]
@@ -121,6 +122,19 @@ def test_word_order_counts(spark):
     assert abs(got[0].pair_log_count - np.mean(np.log2(held))) < 1e-4
 
 
+def test_all_word_runs_tell_a_copy(spark):
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in ("a", "e", "io", "u") for c in "lmnrst"]
+    texts = [prose(200 + i, 10, words) for i in range(60)]
+    long = prose(300, 400, words).split()
+    half = " ".join(long[:200] + prose(301, 200, words).split())
+    rows = [*enumerate([*texts, texts[7] + " ", " ".join(long), half]), (70, "seven words are too few for it")]
+    docs = spark.createDataFrame([(i, 1, t) for i, t in rows], "text_key long, lang_key long, text string")
+    got = {r.text_key: r.known for r in known_grams(docs, 2000, "known", 8, 8).collect()}
+    assert set(got) == set(range(63))
+    assert {i for i in range(61) if got[i]} == {7, 60} and got[7] == got[60] == 1
+    assert 0.3 < got[61] < 0.7 and 0.3 < got[62] < 0.7
+
+
 def test_personal_data():
     text = "Mail a.b@c-d.org_x@e.com, ip 10.0.0.255 or 1.2.3.999, card 4111 1111 1111 1111, call +49 (30) 123456-78; IBAN GB82 WEST 1234 5698 7654 32"
     got = [(k, text[a:b]) for k, a, b, _ in personal.personal_spans(text)]
