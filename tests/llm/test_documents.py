@@ -107,6 +107,18 @@ def test_copies_do_not_narrow_the_band(spark):
         assert measured.where(inside).count() == measured.count()
 
 
+def test_noise_lies_above_the_band_and_mixed_languages_in_it(spark):
+    """The noise is made up for the test: the letters of a sound text in another order."""
+    kinds = {"aa": "the of and stone river light over".split(), "bb": "straße nicht und zwölf gehen wir kaum".split()}
+    rows = [(i, prose(i, 120, kinds[lang]), lang) for i in range(120) for lang in [("aa", "bb")[i % 2]]]
+    noise = "".join(np.random.default_rng(5).permutation(list(rows[0][1])))
+    docs = table(spark, [*rows, (200, prose(201, 60, kinds["aa"]) + " " + prose(202, 60, kinds["bb"]), "aa"), (300, noise, "aa")])
+    measured = rules.measure(docs, rules.fit_models(rules.count_ngrams(docs)))
+    usual = {r.usual_lang: r for r in rules.usual_bits(measured).collect()}
+    got = {r.doc_id: bool(rules.in_band(r.bits_per_char, r.n_words, usual[r.lang].q1, usual[r.lang].q3)) for r in measured.collect()}
+    assert [i for i, inside in got.items() if not inside] == [300]
+
+
 def test_word_order_counts(spark):
     """The shuffled texts are made up for the test from the very words of the others."""
     draw = np.random.default_rng(8)
