@@ -71,11 +71,13 @@ def session_rows(raw: DataFrame, start_date: str, end_date: str) -> DataFrame:
 def write_typed_actions(raw: DataFrame, typed_path: str, reject_path: str) -> dict[str, int]:
     """Write the typed table partitioned by ``action_date`` and the rejects unchanged; return the counts.
 
+    A writing task sorts its rows by date, so they are first dealt to tasks by date,
+    a large date to several: what one task sorts doesn't grow with the files read.
     The counts are read back from the two written tables, where Parquet
     answers a row count from file footers without scanning the data.
     """
     spark = raw.sparkSession
-    typed_actions(raw).write.mode("overwrite").partitionBy("action_date").parquet(typed_path)
+    typed_actions(raw).hint("rebalance", F.col("action_date")).write.mode("overwrite").partitionBy("action_date").parquet(typed_path)
     rejected_actions(raw).write.mode("overwrite").parquet(reject_path)
     kept = spark.read.parquet(typed_path).count()
     rejected = spark.read.parquet(reject_path).count()

@@ -281,3 +281,11 @@ def test_exact_repeats_are_drawn_on_their_own(spark):
     assert 200 < bernoulli_sample(rows, 0.3, 1, ["id", "v"]).count() < 400
     parts = {r.part: r["count"] for r in random_split(rows, [0.7, 0.3], 1, ["id", "v"]).groupBy("part").count().collect()}
     assert sum(parts.values()) == 1000 and 600 < parts[0] < 800
+
+
+def test_typed_load_gathers_each_date(spark, tmp_path):
+    from clickweave.plans.actions import write_typed_actions
+
+    rows = [action(i, "s", i, date=f"2024-03-0{1 + i % 3}") for i in range(60)]
+    write_typed_actions(actions_df(spark, rows).repartition(6), str(tmp_path / "typed"), str(tmp_path / "rejects"))
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "typed").glob("action_date=*")] == [1, 1, 1]
