@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.text import (chars_without_feeds, line_count, line_space_tokens, nonword_words,
                                        text_lines, whitespace_words)
-from clickweave.operators.joins import skew_split_join
 
 HOT_WORD = 20
 
@@ -39,18 +38,20 @@ def tokenize(docs: DataFrame, col: str = "text") -> DataFrame:
 def tfidf(docs: DataFrame, col: str = "text") -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) per (document, word).
 
-    Term and document frequencies are aggregates (partial before the
-    shuffle); the corpus size is a one-row aggregate broadcast to all rows.
-    Words of more than one document in ``HOT_WORD`` are joined in several tasks:
-    there are at most ``HOT_WORD`` times as many as a document has words.
+    Texts are dealt by document before they are split, since they are smaller than
+    their counted words. Words of more than one document in ``HOT_WORD`` are at most
+    ``HOT_WORD`` times as many as a document has words: their frequencies are sent to
+    all tasks, so that only the rows of rarer words are dealt again, by word.
     """
-    present = docs.where(F.col(col).isNotNull())
-    words = present.select("doc_id", F.explode(whitespace_words(col)).alias("word"))
+    present = docs.where(F.col(col).isNotNull()).select("doc_id", col)
+    words = present.repartition("doc_id").select("doc_id", F.explode(whitespace_words(col)).alias("word"))
     tf = words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n = present.agg(F.count(F.lit(1)).alias("_n"))
-    hot = df.crossJoin(F.broadcast(n)).where(F.col("df") * HOT_WORD > F.col("_n")).select("word")
-    return skew_split_join(tf, df, "word", hot, 16).crossJoin(F.broadcast(n)).select(
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(n))
+    hot = F.col("df") * HOT_WORD > F.col("_n")
+    common = F.broadcast(df.where(hot))
+    rare = tf.join(F.broadcast(df.where(hot).select("word")), "word", "left_anti").join(df.where(~hot), "word")
+    return tf.join(common, "word").unionByName(rare).select(
         "doc_id", "word", "tf", "df",
         (F.col("tf") * F.log((F.col("_n") + 1) / (F.col("df") + 1))).alias("weight"),
     )

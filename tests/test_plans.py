@@ -1,5 +1,7 @@
 """Physical plans: no Python evaluation, filters reach the scan, top-k nodes are used."""
 
+import re
+
 from clickweave import jobs
 
 
@@ -31,3 +33,8 @@ def test_top_k_plans(spark, sf001):
 def test_projection_is_pruned(spark, sf001):
     p = plan(jobs.area_product_clicks(spark, sf001))
     assert "ReadSchema: struct<date:string,click_product_id:bigint,city_id:bigint>" in p
+
+
+def test_counted_words_are_dealt_once(spark, sf001):
+    p = plan(jobs.text_tfidf(spark, sf001))
+    assert "hashpartitioning(doc_id" in p and not re.search(r"hashpartitioning\(doc_id#\d+L?, word", p)
