@@ -19,6 +19,24 @@ def test_naive_bayes_language_accuracy(spark, sf001):
     assert 0.6 < train_share < 0.8
 
 
+def test_naive_bayes_keeps_words_in_tables(spark):
+    """Scores equal those reckoned by hand, and the vocabulary is never one array."""
+    texts = ["red red blue", "red green", "blue blue sea", "sea sand", "sand green blue", "red", "sea sea red", ""] * 6
+    docs = spark.createDataFrame([(i, t, "ab"[i % 8 in (2, 3, 4, 6)]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    report = ML.naive_bayes_text(docs)
+    rows = {r.doc_id: r for r in report.predictions.collect()}
+    train = [i for i, r in rows.items() if r.split == "train"]
+    words = {w for i in train for w in texts[i].split()}
+    idf = {w: math.log((len(train) + 1) / (sum(w in texts[i].split() for i in train) + 1)) for w in words}
+    weight = {(c, w): sum(texts[i].split().count(w) * idf[w] for i in train if rows[i].label == c) for c in "ab" for w in words}
+    total = {c: sum(weight[c, w] + 1 for w in words) for c in "ab"}
+    for i, r in rows.items():
+        score = {c: math.log(sum(rows[j].label == c for j in train) + 1) + sum(idf[w] * math.log((weight[c, w] + 1) / total[c])
+                                                                             for w in texts[i].split() if w in words) for c in "ab"}
+        assert r.prediction == max(score, key=score.get) or abs(score["a"] - score["b"]) < 1e-9
+    assert {r.word for r in report.model.collect()} == words
+
+
 def test_kmeans_laws(spark, sf001):
     report = ML.kmeans_clusters(read_table(spark, sf001, "embeddings"), 2, 20, 42)
     rows = report.predictions.collect()
