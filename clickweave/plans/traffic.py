@@ -5,6 +5,9 @@ Rows equal in ``action_id`` are copies of one action and count once.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ def category_mentions(rows: DataFrame) -> DataFrame:
     mentions = F.concat(of_kind("clicks", F.array_compact(F.array("click_category_id"))),
                         of_kind("orders", F.col("order_category_ids")), of_kind("pays", F.col("pay_category_ids")))
     touched = rows.select("action_id", "user_id", "city_id", F.to_date("action_ts").alias("event_date"), mentions.alias("_m")).where(F.size("_m") > 0)
-    return touched.dropDuplicates(["action_id"]).select("user_id", "city_id", "event_date", F.inline("_m"))
+    # dropping copies sorts the rows, which is done on the evenly dealt ones rather than on those of a whole file
+    return touched.repartition("action_id").dropDuplicates(["action_id"]).select("user_id", "city_id", "event_date", F.inline("_m"))
 
 
 def traffic_cube(rows: DataFrame, cities: DataFrame) -> DataFrame:
@@ -30,15 +34,24 @@ def traffic_cube(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
     ``by_*`` tell which are chosen; the others are null. A null, unknown or
     unplaced city gives the null area, a value like any other. Mentions are
-    added up per user first, so that the eight choices start from fewer rows.
+    added up per user first, and each choice is grouped by itself from these
+    rows, so that no task holds the groups of all eight at once.
     """
     placed = category_mentions(rows).join(cities.select("city_id", "area"), "city_id", "left")
     per_user = placed.groupBy(*CUBE_DIMENSIONS.values(), "user_id").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in MENTION_KINDS])
-    cube = per_user.cube(*CUBE_DIMENSIONS.values()).agg(
-        *[(F.grouping(c) == 0).alias(name) for name, c in CUBE_DIMENSIONS.items()],
-        *[F.sum(kind).alias(kind) for kind in MENTION_KINDS], F.count_distinct("user_id").alias("users"))
-    # without any mention Spark still gives a total, of nothing
-    return cube.where("clicks is not null").select(*CUBE_DIMENSIONS, *CUBE_DIMENSIONS.values(), *MENTION_KINDS, "users")
+    sums = [F.sum(kind).alias(kind) for kind in MENTION_KINDS]
+
+    def of_choice(chosen: tuple[str, ...]) -> DataFrame:
+        users = per_user.groupBy(*chosen, "user_id").agg(*sums)
+        # without any mention Spark still gives a total, of nothing
+        figures = users.groupBy(*chosen).agg(*sums, F.count("user_id").alias("users")).where("clicks is not null")
+        return figures.select(
+            *[F.lit(c in chosen).alias(name) for name, c in CUBE_DIMENSIONS.items()],
+            *[(F.col(c) if c in chosen else F.lit(None).cast(per_user.schema[c].dataType)).alias(c) for c in CUBE_DIMENSIONS.values()],
+            *MENTION_KINDS, "users")
+
+    choices = [chosen for n in range(len(CUBE_DIMENSIONS) + 1) for chosen in combinations(CUBE_DIMENSIONS.values(), n)]
+    return reduce(DataFrame.unionByName, map(of_choice, choices))
 
 
 def search_phrase(c: str = "search_keyword") -> Column:

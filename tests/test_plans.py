@@ -38,3 +38,8 @@ def test_projection_is_pruned(spark, sf001):
 def test_counted_words_are_dealt_once(spark, sf001):
     p = plan(jobs.text_tfidf(spark, sf001))
     assert "hashpartitioning(doc_id" in p and not re.search(r"hashpartitioning\(doc_id#\d+L?, word", p)
+
+
+def test_action_copies_are_sorted_after_dealing(spark, sf001):
+    p = plan(jobs.traffic_cube(spark, sf001))
+    assert "Sort [action_id" in p and "Sort" not in p[p.rindex("hashpartitioning(action_id"):].split("city_info")[0]
