@@ -9,6 +9,7 @@ write its tables there.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -223,6 +224,21 @@ def land_in_capped_files(stream: DataFrame, store: str, max_records: int) -> Dat
     return stream.sparkSession.readStream.schema(stream.schema).option("maxFilesPerTrigger", 1).parquet(f"{store}/landed")
 
 
+def archive_in_capped_batches(stream: DataFrame, store: str, max_records: int, lanes: int = 8) -> DataFrame:
+    """Archive the access log in batches of at most ``max_records`` records and return all rows written so far.
+
+    Small batches cost more time to start than to run, so the topic is dealt to
+    ``lanes`` by offset, as to the partitions of a broker. They run side by side,
+    each with its own saved progress; a store keeps the number it began with.
+    """
+    def run(lane: int) -> DataFrame:
+        own = stream.where(F.pmod(F.coalesce("msg_offset", F.lit(0)), F.lit(lanes)) == lane)
+        return archive_access_log(land_in_capped_files(own, f"{store}/lane-{lane}", max_records), f"{store}/lane-{lane}")[0]
+
+    with ThreadPoolExecutor(lanes) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, range(lanes)))
+
+
 # ---- item log ---------------------------------------------------------------
 
 def _item_fields() -> Column:

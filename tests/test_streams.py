@@ -127,6 +127,15 @@ def test_capped_batches_resume_without_loss_or_repeat(spark, sf0001, tmp_path):
     assert _rows(table) == _rows(LG.parse_access_log(topic))
 
 
+def test_capped_batches_run_side_by_side(spark, sf0001, tmp_path):
+    store = tmp_path / "lanes"
+    for _ in range(2):  # the second run finds nothing new
+        table = jobs.access_log_resume(spark, sf0001, 20, str(store))
+        assert _rows(table) == _rows(LG.parse_access_log(read_table(spark, sf0001, "access_log")))
+    assert len(list(store.glob("*/_checkpoint/commits/0"))) == 8
+    assert max(spark.read.parquet(str(f)).count() for f in store.glob("*/landed/*.parquet")) <= 20
+
+
 def test_dropped_lines_are_counted(spark, sf001, tmp_path):
     topic = read_table(spark, sf001, "access_log")
     table, counts = LG.archive_access_log(read_stream_table(spark, sf001, "access_log"), str(tmp_path / "log"))
