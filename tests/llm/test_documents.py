@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,29 @@ def test_similar_groups_equal_brute_force(spark):
     assert got == root
 
 
+def test_steps_of_the_similarity_join_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {n for n in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in n}
+
+    before = shuffled()
+    kept = similarity.kept(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), "counts")
+    for _ in range(50):  # removed in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before
+    assert kept.count() == 7
+
+
+def test_sets_are_sent_in_fewer_bytes_without_losing_common_members():
+    a, b = np.arange(1, 400, dtype=np.uint64) << np.uint64(40), np.arange(200, 500, dtype=np.uint64) << np.uint64(40)
+    a, b = similarity.bt.mix(a), similarity.bt.mix(b)
+    assert len(similarity.packed(a)) < a.nbytes
+    assert len(np.intersect1d(similarity.unpacked(similarity.packed(a)), similarity.unpacked(similarity.packed(b)))) == 200
+
+
 def test_passages_equal_brute_force(spark):
     item = prose(3, 40)
     items = spark.createDataFrame([(1, item), (2, "Short item here"), (3, None), (4, " "), (5, item)], "item_id long, text string")
