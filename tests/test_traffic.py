@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clickweave.operators.ranking import score_bounds, scored
@@ -88,6 +89,21 @@ def test_recommendations_stay_within_a_group(spark):
     assert [r.score for r in got] == sorted((r.score for r in got), reverse=True)
 
 
+def test_best_products_over_many_blocks():
+    """Block by block, each user's best untouched products are those of the whole table; memory stays at some rows a user."""
+    draw = np.random.default_rng(3)
+    users, products = draw.integers(-3, 4, (40, 16)).astype(np.float32), draw.integers(-3, 4, (500, 16)).astype(np.float32)
+    touched = draw.random((40, 500)) < 0.1
+    touched[0], touched[1, 4:] = True, True
+    best = recommend.BestProducts(users, *np.nonzero(touched), 10)
+    for at in range(0, 500, 64):
+        best.add(at, products[at:at + 64], np.arange(1000 + at, 1000 + min(at + 64, 500)))
+        assert len(best.id) <= 400
+    scores = users @ products.T
+    want = [(u, 1000 + p) for u in range(40) for p in sorted(np.flatnonzero(~touched[u]), key=lambda p: (-scores[u, p], p))[:10]]
+    assert list(zip(best.place, best.id)) == want
+
+
 def test_intake_counts_what_each_job_rejects(spark, sf0001, tmp_path):
     rejected = {"ad_click_log": ads.rejected_clicks, "visit_log": logs.rejected_visits, "item_log": logs.rejected_items,
                 "user_events": logs.rejected_user_events, "word_feed": logs.rejected_ingest,
