@@ -3,13 +3,15 @@
 import os
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clickweave.llm import credentials, decontaminate, languages, packing, passages, personal, rules, similarity, toxicity, warc
-from clickweave.llm.wordpairs import known_grams
+from clickweave.llm.wordpairs import known_grams, rate_part
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, slot int"
 ODD = [(None, "no id at all", "en"), (90, None, None), (91, "", "en"), (92, " \n\t ", None), (93, "ß", "de"), (93, "ß", "de"), (94, "x" * 50_000, "en")]
@@ -221,3 +223,21 @@ def test_empty_tables(spark):
     for result in (similarity.group_similar(none), decontaminate.find_passages(none, items), rules.rate_documents(none), packing.pack_documents(none, file),
                    credentials.mask_secrets(none), personal.find_personal_data(none), languages.predict_languages(none, *languages.learn_languages(none))):
         assert result.count() == 0
+
+
+def test_word_runs_are_rated_in_little_memory():
+    """A part of the word-pair model takes less than 30 bytes for each of its runs."""
+    texts, each = np.arange(1000, dtype=np.uint16).tobytes(), 400
+    grams = np.random.default_rng(1).integers(0, 256, (1000 * each, 3), np.uint8)
+    part = pd.DataFrame({"batch": [0], "keys": [b""], "rows": [texts], "marks": [texts], "sizes": [np.full(1000, each, np.uint16).tobytes()],
+                         "grams": [grams.tobytes()]})
+    tracemalloc.start()
+    try:
+        rated = rate_part(part, "known")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(grams)
+    held = np.unique(np.hstack([grams, np.zeros((len(grams), 1), np.uint8)]).view("<u4").ravel(), return_inverse=True)[1].reshape(1000, each)
+    n = np.bincount(np.concatenate([np.unique(row) for row in held]))
+    assert np.array_equal(np.frombuffer(rated["sums"][0], np.float32), (n[held] > 1).sum(axis=1))
