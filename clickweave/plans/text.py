text_tfidf: count words one document at a time

Symptom: Tasks that count words run out of memory and spill when texts are dealt to few tasks.
Evidence: Every task kept one hash table of all words of all its documents; the largest task of the last stage held 386 MB on 0.51 GB of texts, and that of the stage before it 352 MB.
Fix: Each document's words are sorted and counted within its own row, and document frequencies come from its distinct words, so no table spans the documents of a task.
Effect: at 1 GB of input CPU 2947 -> 1388 s, shuffle 3.38 -> 3.31 GB, spill 7.29 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 84 -> 23 s, peak JVM execution memory of a task 2114 -> 170 MB; at 6 GB of input CPU 13423 -> 9471 s, shuffle 20.73 -> 20.66 GB, spill 0.99 -> 0.00 GB, read 11.76 -> 11.76 GB, longest task 68 -> 29 s, peak JVM execution memory of a task 1711 -> 442 MB; with hot keys, at 1 GB of input CPU 785 -> 636 s, shuffle 0.65 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 2349 -> 110 MB.

@@ -35,19 +35,35 @@ def tokenize(docs: DataFrame, col: str = "text") -> DataFrame:
     return docs.select("doc_id", whitespace_words(col).alias("words"), nonword_words(col).alias("regex_words"))
 
 
+def occurrences(lists: DataFrame, words: str) -> DataFrame:
+    """Each word of a document's list once, with how often it stands there (``tf``).
+
+    Equal words are neighbours in the sorted list, so a run's length is its word's count.
+    """
+    begins = F.array_compact(F.transform(words, lambda w, i: F.when((i == 0) | (w != F.get(words, i - 1)), i)))
+    runs = F.transform("_begins", lambda i, run: F.struct(
+        F.get(words, i).alias("word"),
+        (F.coalesce(F.get("_begins", run + 1), F.size(words)) - i).cast("bigint").alias("tf")))
+    return lists.withColumn(words, F.sort_array(words)).withColumn("_begins", begins).select("doc_id", F.inline(runs))
+
+
 def tfidf(docs: DataFrame, col: str = "text") -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) per (document, word).
 
     Texts are dealt by document before they are split, since they are smaller than
-    their counted words. Words of more than one document in ``HOT_WORD`` are at most
-    ``HOT_WORD`` times as many as a document has words: their frequencies are sent to
-    all tasks, so that only the rows of rarer words are dealt again, by word.
+    their counted words. Words are counted one document at a time, so that no task
+    holds those of all its documents. Words of more than one document in ``HOT_WORD``
+    are at most ``HOT_WORD`` times as many as a document has words: their frequencies
+    are sent to all tasks, so that only the rows of rarer words are dealt again, by word.
     """
     present = docs.where(F.col(col).isNotNull()).select("doc_id", col)
-    words = present.repartition("doc_id").select("doc_id", F.explode(whitespace_words(col)).alias("word"))
-    tf = words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
+    # texts of the same id are one document
+    texts = present.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(col).alias("_texts"))
+    lists = texts.select("doc_id", F.flatten(F.transform("_texts", whitespace_words)).alias("_words"))
+    tf = occurrences(lists, "_words")
     n = present.agg(F.count(F.lit(1)).alias("_n"))
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(n))
+    df = lists.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(n))
     hot = F.col("df") * HOT_WORD > F.col("_n")
     common = F.broadcast(df.where(hot))
     rare = tf.join(F.broadcast(df.where(hot).select("word")), "word", "left_anti").join(df.where(~hot), "word")

@@ -40,6 +40,10 @@ def test_counted_words_are_dealt_once(spark, sf001):
     assert "hashpartitioning(doc_id" in p and not re.search(r"hashpartitioning\(doc_id#\d+L?, word", p)
 
 
+def test_no_task_tables_the_words_of_all_its_documents(spark, sf001):
+    assert not re.search(r"keys=\[doc_id#\d+L?, word", plan(jobs.text_tfidf(spark, sf001)))
+
+
 def test_action_copies_are_sorted_after_dealing(spark, sf001):
     p = plan(jobs.traffic_cube(spark, sf001))
     assert "Sort [action_id" in p and "Sort" not in p[p.rindex("hashpartitioning(action_id"):].split("city_info")[0]
