traffic_cube: shuffle each table of users once

Symptom: The cube shuffled many times what it reads from the action table.
Evidence: dropDuplicates is planned anew for each of the eight choices, so Spark didn't see that their rows are the same: it dropped copies and dealt the users' mentions eight times over.
Fix: Copies are dropped by a plain grouping, whose shuffled result Spark reuses, and each choice starts from the smaller users table of a choice with one dimension more.
Effect: at 1 GB of input CPU 2355 -> 1273 s, shuffle 8.44 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 35 -> 51 s, peak JVM execution memory of a task 906 -> 671 MB; at 6 GB of input CPU 11449 -> 3917 s, shuffle 54.45 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 2144 -> 910 s, shuffle 7.30 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 806 -> 570 MB.

@@ -26,7 +26,9 @@ def category_mentions(rows: DataFrame) -> DataFrame:
                         of_kind("orders", F.col("order_category_ids")), of_kind("pays", F.col("pay_category_ids")))
     touched = rows.select("action_id", "user_id", "city_id", F.to_date("action_ts").alias("event_date"), mentions.alias("_m")).where(F.size("_m") > 0)
     # dropping copies sorts the rows, which is done on the evenly dealt ones rather than on those of a whole file
-    return touched.repartition("action_id").dropDuplicates(["action_id"]).select("user_id", "city_id", "event_date", F.inline("_m"))
+    # dropDuplicates would do the same, but plans that use its rows several times can't share what they shuffle after it
+    once = touched.repartition("action_id").groupBy("action_id").agg(*[F.first(c).alias(c) for c in touched.columns[1:]])
+    return once.select("user_id", "city_id", "event_date", F.inline("_m"))
 
 
 def traffic_cube(rows: DataFrame, cities: DataFrame) -> DataFrame:
@@ -34,24 +36,30 @@ def traffic_cube(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
     ``by_*`` tell which are chosen; the others are null. A null, unknown or
     unplaced city gives the null area, a value like any other. Mentions are
-    added up per user first, and each choice is grouped by itself from these
-    rows, so that no task holds the groups of all eight at once.
+    added up per user first, and each choice is grouped by itself, so that no
+    task holds the groups of all eight at once. It starts from the users of a
+    choice with one dimension more, which are fewer than those of all three.
     """
     placed = category_mentions(rows).join(cities.select("city_id", "area"), "city_id", "left")
     per_user = placed.groupBy(*CUBE_DIMENSIONS.values(), "user_id").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in MENTION_KINDS])
     sums = [F.sum(kind).alias(kind) for kind in MENTION_KINDS]
 
+    dimensions = tuple(CUBE_DIMENSIONS.values())
+    users = {dimensions: per_user}
+    for n in reversed(range(len(dimensions))):
+        for chosen in combinations(dimensions, n):
+            finer = next(c for c in users if len(c) == n + 1 and {*chosen} < {*c})
+            users[chosen] = users[finer].groupBy(*chosen, "user_id").agg(*sums)
+
     def of_choice(chosen: tuple[str, ...]) -> DataFrame:
-        users = per_user.groupBy(*chosen, "user_id").agg(*sums)
         # without any mention Spark still gives a total, of nothing
-        figures = users.groupBy(*chosen).agg(*sums, F.count("user_id").alias("users")).where("clicks is not null")
+        figures = users[chosen].groupBy(*chosen).agg(*sums, F.count("user_id").alias("users")).where("clicks is not null")
         return figures.select(
             *[F.lit(c in chosen).alias(name) for name, c in CUBE_DIMENSIONS.items()],
-            *[(F.col(c) if c in chosen else F.lit(None).cast(per_user.schema[c].dataType)).alias(c) for c in CUBE_DIMENSIONS.values()],
+            *[(F.col(c) if c in chosen else F.lit(None).cast(per_user.schema[c].dataType)).alias(c) for c in dimensions],
             *MENTION_KINDS, "users")
 
-    choices = [chosen for n in range(len(CUBE_DIMENSIONS) + 1) for chosen in combinations(CUBE_DIMENSIONS.values(), n)]
-    return reduce(DataFrame.unionByName, map(of_choice, choices))
+    return reduce(DataFrame.unionByName, map(of_choice, users))
 
 
 def search_phrase(c: str = "search_keyword") -> Column:

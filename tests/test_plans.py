@@ -47,3 +47,13 @@ def test_no_task_tables_the_words_of_all_its_documents(spark, sf001):
 def test_action_copies_are_sorted_after_dealing(spark, sf001):
     p = plan(jobs.traffic_cube(spark, sf001))
     assert "Sort [action_id" in p and "Sort" not in p[p.rindex("hashpartitioning(action_id"):].split("city_info")[0]
+
+
+def test_cube_shuffles_each_table_of_users_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only after a run
+    try:
+        p = plan(jobs.traffic_cube(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    dealt = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"- Exchange hashpartitioning\((.*?user_id#\d+L?), \d+\)", p)]
+    assert "event_date, area, category_id, user_id" in dealt and len(dealt) == len(set(dealt)) == 8

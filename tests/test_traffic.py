@@ -1,6 +1,7 @@
 """Searches, the traffic cube, restated figures, scores, recommendations and the intake report on small made-up rows."""
 
 import datetime as dt
+import itertools
 import random
 from collections import Counter
 
@@ -48,6 +49,26 @@ def test_traffic_cube(spark):
     assert traffic.traffic_cube(table.where("false"), cities).collect() == []
 
 
+def test_cube_of_random_rows(spark):
+    """Every choice against plain Python, with null users, cities and categories, and rows that come twice."""
+    draw = random.Random(6)
+    pick = lambda n: draw.choice([None, *range(n)])
+    rows = [(i, pick(5), pick(4), at(draw.randrange(3) * 86_400), pick(3), draw.choice([[], [1], [2, 2]]), draw.choice([[], [0, 1]])) for i in range(150)]
+    areas = {0: "north", 1: "south", 2: None}
+    table = spark.createDataFrame(rows + rows[:40], "action_id long, user_id long, city_id long, action_ts timestamp, click_category_id long, "
+                                                    "order_category_ids array<long>, pay_category_ids array<long>")
+    want = {}
+    for _, user, city, time, click, orders, pays in rows:
+        for kind, ids in enumerate(([] if click is None else [click], orders or [], pays or [])):
+            for values in ((time.date(), areas.get(city), c) for c in ids):
+                for chosen in itertools.product((False, True), repeat=3):
+                    counts, users = want.setdefault((*chosen, *(v if c else None for v, c in zip(values, chosen))), ([0, 0, 0], set()))
+                    counts[kind] += 1
+                    users |= {user} - {None}
+    cube = traffic.traffic_cube(table, spark.createDataFrame(list(areas.items()), "city_id long, area string")).collect()
+    assert len(cube) == len(want) and {tuple(r)[:6]: tuple(r)[6:] for r in cube} == {k: (*counts, len(users)) for k, (counts, users) in want.items()}
+
+
 def test_scores_follow_the_share_below(spark):
     draw = random.Random(4)
     for n in (1, 4, 5, 97):
