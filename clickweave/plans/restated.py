daily_figures_restated: read only the days that a load touches

Symptom: Every load read the stored visits of all loads before it again, so rows read grew with the square of the number of loads.
Evidence: The touched days were found by a join, so no filter reached the stored files; Spark's event log shows 11.3 million rows read for 3.2 million actions.
Fix: The touched days are listed once for all loads and become a filter on the files, whose rows lie sorted by day.
Effect: at 1 GB of input CPU 965 -> 876 s, shuffle 6.11 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 0.90 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3234 -> 2987 s, shuffle 38.58 -> 19.67 GB, spill 0.00 -> 0.00 GB, read 19.79 -> 4.89 GB, longest task 45 -> 58 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 854 -> 910 s, shuffle 7.83 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 1.20 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,6 +7,8 @@ as first published is the one that the load of its own day left behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +34,19 @@ class DailyFigures:
             "action_id", F.unix_date("action_date").alias("epoch"), F.to_date("action_ts").alias("event_date"), "user_id", "session_id")
         new = stored(loaded.dropDuplicates(["action_id"]).groupBy("epoch", "event_date", "user_id", "session_id").agg(
             F.count("*").alias("actions")), "visits")
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.visits.path)
-        for (load,) in new.select("epoch").distinct().orderBy("epoch").collect():
-            self.restate(load)
-
-    def restate(self, load: int) -> None:
-        """Count the days that a load touched anew, over it and the loads before: users and sessions can't be added up."""
-        known = self.visits.read(before=load + 1)
-        touched = known.where(F.col("epoch") == load).select("event_date").distinct()
-        self.figures.write(known.join(touched, "event_date", "left_semi").groupBy("event_date").agg(
+        # a load's rows lie sorted by day, so that reading some days skips the others
+        new.sortWithinPartitions("epoch", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "epoch").parquet(self.visits.path)
+        for load, days in new.groupBy("epoch").agg(F.collect_set(F.unix_date("event_date"))).orderBy("epoch").collect():
+            self.restate(load, days)
+
+    def restate(self, load: int, days: Sequence[int]) -> None:
+        """Count the days that a load touched anew, over it and the loads before: users and sessions can't be added up.
+
+        Days are numbered as loads are; Python has no dates for some that an odd time gives.
+        """
+        known = self.visits.read(before=load + 1).where(F.col("event_date").isin(*[F.date_from_unix_date(F.lit(d)) for d in days]))
+        self.figures.write(known.groupBy("event_date").agg(
             F.sum("actions").alias("actions"), F.count_distinct("user_id").alias("users"), F.count_distinct("session_id").alias("sessions")), load)
 
     def restated(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from clickweave.plans import recommend, traffic
 from clickweave.plans.restated import DailyFigures
 from clickweave.sources.tables import TOPIC_SCHEMA, read_table
 from clickweave.streaming import ads, intake, logs
+from clickweave.streaming.tables import BatchTable
 
 START = dt.datetime(2024, 3, 1)
 
@@ -94,6 +96,19 @@ def test_restated_figures(spark, tmp_path):
     assert {tuple(r) for r in at_once.restated().collect()} == {tuple(r) for r in one_by_one.restated().collect()} == want
 
 
+def test_loads_read_only_the_days_they_touch(spark, tmp_path, monkeypatch):
+    """A day before the year 1, which an odd time can give, is counted like any other."""
+    table = spark.createDataFrame([(1, 0, 0, 1, "a"), (2, 1, 86_400_000, 2, "b"), (3, 1, 0, 2, "b"), (4, 2, -10**14, None, "c"), (5, 2, 172_800_000, 1, None)],
+                                  "action_id long, load int, ms long, user_id long, session_id string")
+    typed = table.select("action_id", F.date_from_unix_date("load").alias("action_date"), F.timestamp_millis("ms").alias("action_ts"), "user_id", "session_id")
+    figures, plans, write = DailyFigures(spark, str(tmp_path)), [], BatchTable.write
+    monkeypatch.setattr(BatchTable, "write", lambda self, rows, epoch: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(self, rows, epoch)))
+    figures.take_in(typed)
+    assert len(plans) == 3 and all(re.search(r"PushedFilters: \[.*(EqualTo|In)\(event_date,", p) for p in plans)
+    got = figures.restated().withColumn("event_date", F.unix_date("event_date")).withColumn("last_load", F.unix_date("last_load")).collect()
+    assert {tuple(r) for r in got} == {(0, 2, 2, 2, 1, 1, 1, 1), (1, 1, 1, 1, 1, 1, 1, 1), (2, 1, 1, 0, 1, 1, 0, 2), (-1_157_408, 1, 0, 1, 0, 0, 0, 2)}
+
+
 def test_recommendations_stay_within_a_group(spark):
     """Two groups of users that share no product; one user touched all products of both but three, another all."""
     draw = random.Random(5)
